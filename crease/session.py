@@ -55,3 +55,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name``, below the shared root."""
     return f"{shared_root(spark)}/crease/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and read it from there.
+
+    Used where a small derived table feeds several branches of one plan, so
+    its (expensive) inputs are computed once and a lost executor does not
+    force recomputation from the source.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
