@@ -40,3 +40,18 @@ def parse_iso_date(text) -> Column:
     """"yyyy-MM-dd" text to DATE, else NULL."""
     t = _col(text)
     return F.when(t.rlike(_ISO_LOCAL_DATE), t.try_cast("date"))
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def utc_instant(ts) -> Column:
+    """The instant (TIMESTAMP) of a UTC wall-clock TIMESTAMP_NTZ, exactly and
+    without the session time zone; streaming event time needs this type."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(instant) -> Column:
+    """The UTC wall-clock TIMESTAMP_NTZ of an instant (inverse of utc_instant)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.expr(_EPOCH_NTZ))

@@ -63,13 +63,16 @@ def read_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.parquet(f"{landing}/quarantine").select("poll_id", "polled_at", "reason")
 
 
-def clean(spark: SparkSession, landing: str, clean_root: str) -> None:
-    """Flatten the landed days into the clean layer (Snappy Parquet by day).
+def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None = None) -> None:
+    """Flatten the landed days (or only ``days``) into the clean layer
+    (Snappy Parquet by day).
 
     A day whose landed body has no ``data`` array produces no rows, so its
     earlier clean output stays in place.
     """
     payloads = read_feed(spark, f"{landing}/raw").select("batch_date", "data")
+    if days is not None:
+        payloads = payloads.where(F.col("batch_date").isin(days))
     write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches")
     write_batch(flatten.clean_scores(payloads, ["batch_date"], ["batch_date", "match_id"]),
                 f"{clean_root}/scores")
