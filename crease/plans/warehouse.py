@@ -194,3 +194,16 @@ def status_counts_by_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     """Dashboard status counts per local match date (NULL date included)."""
     facts = _facts(spark, root, as_of)
     return facts.groupBy("match_date").agg(*models.status_counts(facts))
+
+
+def approx_venue_run_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                               accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of scored innings runs per raw
+    (venue_name, city), with the exact innings count.  The quantile sketches
+    are combined on the map side, so a busy venue is not collected anywhere."""
+    inn = models.innings_with_venue(_facts(spark, root, as_of), _scores(spark, root))
+    q = F.percentile_approx("score_runs", [0.5, 0.9], accuracy)
+    return (inn.where(F.col("score").isNotNull()).groupBy("venue_name", "city")
+            .agg(F.count(F.lit(1)).alias("innings"), q.alias("_q"))
+            .select("venue_name", "city", "innings", F.col("_q")[0].cast("int").alias("p50_runs"),
+                    F.col("_q")[1].cast("int").alias("p90_runs")))
