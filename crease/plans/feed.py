@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from crease.operators import flatten
 from crease.operators.ordered import consecutive_pairs, prior_max, rank_in_group
 from crease.operators.polls import classify_polls, landed_winners
-from crease.schemas import MATCH_COLUMNS
+from crease.schemas import (LANDING_INDEX_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLUMNS,
+                            QUARANTINE_SCHEMA, SCORE_BATCH_SCHEMA)
 from crease.session import cut_lineage, work_dir
 from crease.sources.feed import read_feed, read_raw_bodies
 from crease.sources.tables import scan_table, write_batch
@@ -52,7 +53,7 @@ def land(polls: DataFrame, landing: str) -> None:
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Landed polls: (batch_date, poll_id, polled_at, body)."""
-    index = spark.read.parquet(f"{landing}/index")
+    index = spark.read.schema(LANDING_INDEX_SCHEMA).parquet(f"{landing}/index")
     bodies = read_raw_bodies(spark, f"{landing}/raw")
     return index.join(bodies, "batch_date", "inner").select(
         "batch_date", "poll_id", "polled_at", "body")
@@ -60,7 +61,8 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     """Rejected polls with their reason."""
-    return spark.read.parquet(f"{landing}/quarantine").select("poll_id", "polled_at", "reason")
+    return (spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{landing}/quarantine")
+            .select("poll_id", "polled_at", "reason"))
 
 
 def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None = None) -> None:
@@ -104,13 +106,14 @@ def _cleaned(spark: SparkSession, root: str) -> str:
 def clean_matches(spark: SparkSession, root: str) -> DataFrame:
     """Land and clean the feed; return the clean match layer."""
     out = _cleaned(spark, root)
-    return spark.read.parquet(f"{out}/matches").select(*MATCH_COLUMNS, "batch_date")
+    return spark.read.schema(MATCH_BATCH_SCHEMA).parquet(f"{out}/matches").select(
+        *MATCH_COLUMNS, "batch_date")
 
 
 def clean_scores(spark: SparkSession, root: str) -> DataFrame:
     """Land and clean the feed; return the clean innings layer."""
     out = _cleaned(spark, root)
-    return spark.read.parquet(f"{out}/scores").select(
+    return spark.read.schema(SCORE_BATCH_SCHEMA).parquet(f"{out}/scores").select(
         "batch_date", "match_id", "innings_order", "team_name", "runs", "wickets", "overs")
 
 

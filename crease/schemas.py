@@ -76,6 +76,8 @@ SCORE_KEY = ["match_id", "innings_order"]
 # Clean layer: the warehouse columns plus the Asia/Kolkata day of the poll.
 MATCH_BATCH_COLUMNS = MATCH_COLUMNS + ["batch_date"]
 SCORE_BATCH_COLUMNS = ["batch_date"] + SCORE_COLUMNS
+MATCH_BATCH_SCHEMA = T.StructType(MATCH_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
+SCORE_BATCH_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType())] + SCORE_SCHEMA.fields)
 
 # Declared text lengths of the warehouse match table (VARCHAR limits).
 MATCH_LENGTH_LIMITS = {
@@ -96,3 +98,18 @@ STAGING_TIE_COLUMNS = [
     "status", "matchended", "datetimegmt", "match_date", "team_1", "team_2",
     "match_name", "matchtype", "venue_name", "city", "matchstarted",
 ]
+
+# The quarantine of rejected polls, partitioned by batch_date.
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("polled_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("batch_date", T.DateType()),
+])
+
+# The landing index: which poll each landed day's body came from.
+LANDING_INDEX_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("polled_at", T.TimestampNTZType()),
+    T.StructField("batch_date", T.DateType()),
+])
