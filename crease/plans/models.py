@@ -118,36 +118,45 @@ def innings_facts(facts: DataFrame, scores: DataFrame) -> DataFrame:
                     "run_rate"))
 
 
-def side_scores(facts: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per match: each side's greatest score text, overs and run rate (taken
-    separately) over innings whose normalised label equals that team, and the
-    current overs (highest-numbered innings 4..1 that has overs)."""
-    teams = facts.select("match_id", cf.normalize_key("team_1").alias("_t1"),
-                         cf.normalize_key("team_2").alias("_t2"))
-    inn = scored_innings(scores).join(teams, "match_id", "inner")
-    label = cf.normalize_key("team_name")
-    side1 = label == F.col("_t1")
-    side2 = label == F.col("_t2")
-    by_order = [F.max(F.when(F.col("innings_order") == i, F.col("overs"))) for i in (4, 3, 2, 1)]
-    return inn.groupBy("match_id").agg(
-        F.max(F.when(side1, F.col("score"))).alias("team_1_score"),
-        F.max(F.when(side1, F.col("overs"))).alias("team_1_overs"),
-        F.max(F.when(side1, F.col("run_rate"))).alias("team_1_run_rate"),
-        F.max(F.when(side2, F.col("score"))).alias("team_2_score"),
-        F.max(F.when(side2, F.col("overs"))).alias("team_2_overs"),
-        F.max(F.when(side2, F.col("run_rate"))).alias("team_2_run_rate"),
-        F.coalesce(*by_order).alias("current_overs"),
-    )
+def match_innings(facts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Facts left-joined with their scored innings (a scoreless match keeps one
+    row with NULL innings).  Per-match work runs on this join's partitioning by
+    match_id, so the match table and the innings each shuffle once."""
+    return facts.join(scored_innings(scores).drop("runs", "wickets"), "match_id", "left")
+
+
+def _first_of_match() -> Column:
+    return F.row_number().over(Window.partitionBy("match_id").orderBy(
+        F.col("innings_order").asc_nulls_first())) == 1
 
 
 def match_board(facts: DataFrame, scores: DataFrame) -> DataFrame:
     """Scoreboard mart: every match fact plus both sides' figures.
 
-    Innings are aggregated per match first and joined back on match_id, so the
-    16 fact columns never become grouping keys.
+    For each side: the greatest score text, overs and run rate (each taken
+    separately) over innings whose normalised label equals that team; and the
+    current overs of the highest-numbered innings 4..1 that has overs.  The
+    figures are window aggregates over the match's rows of the join and one
+    row per match is kept, so no fact column becomes a grouping key.
     """
-    sides = side_scores(facts, scores)
-    return facts.join(sides, "match_id", "left").select(*FACT_COLUMNS, *BOARD_SIDE_COLUMNS)
+    rows = match_innings(facts, scores)
+    whole = Window.partitionBy("match_id")
+    label = cf.normalize_key("team_name")
+    side1 = label == cf.normalize_key("team_1")
+    side2 = label == cf.normalize_key("team_2")
+    by_order = [F.max(F.when(F.col("innings_order") == i, F.col("overs"))).over(whole)
+                for i in (4, 3, 2, 1)]
+    board = rows.select(
+        *FACT_COLUMNS,
+        F.max(F.when(side1, F.col("score"))).over(whole).alias("team_1_score"),
+        F.max(F.when(side1, F.col("overs"))).over(whole).alias("team_1_overs"),
+        F.max(F.when(side1, F.col("run_rate"))).over(whole).alias("team_1_run_rate"),
+        F.max(F.when(side2, F.col("score"))).over(whole).alias("team_2_score"),
+        F.max(F.when(side2, F.col("overs"))).over(whole).alias("team_2_overs"),
+        F.max(F.when(side2, F.col("run_rate"))).over(whole).alias("team_2_run_rate"),
+        F.coalesce(*by_order).alias("current_overs"),
+        _first_of_match().alias("_first"))
+    return board.where("_first").select(*FACT_COLUMNS, *BOARD_SIDE_COLUMNS)
 
 
 def innings_with_venue(facts: DataFrame, scores: DataFrame) -> DataFrame:
@@ -156,42 +165,45 @@ def innings_with_venue(facts: DataFrame, scores: DataFrame) -> DataFrame:
     return scored_innings(scores).join(venues, "match_id", "inner")
 
 
-def venue_records(facts: DataFrame, scores: DataFrame) -> DataFrame:
-    """Record innings per raw (venue_name, city), NULLs forming their own group.
+def _record_key() -> Column:
+    """Ordering of innings for a venue record, least first: most runs (NULL
+    last), then fewest overs (NULL last), least team name, least score."""
+    runs, overs, team = F.col("score_runs"), F.col("overs"), F.col("team_name")
+    return F.when(F.col("score").isNotNull(), F.struct(
+        runs.isNull().alias("r0"), (-runs).alias("r1"), overs.isNull().alias("o0"),
+        overs.alias("o1"), team.isNull().alias("t0"), team.alias("t1"),
+        F.col("score").alias("s")))
 
-    Most runs (leading digits of the score) first, then fewest overs, then
-    least team name, then least score text; only innings with a score compete.
+
+def venue_summary(facts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per raw (venue_name, city), NULLs forming their own group: matches, runs
+    and counts of scored first and second innings, and the record innings.
+
+    One pass over the facts-innings join: the match count takes the first row
+    of each match (a window on the join's partitioning), and the record is a
+    minimum over an ordering struct, combined on the map side like the sums.
     """
-    inn = innings_with_venue(facts, scores).where(F.col("score").isNotNull())
-    w = Window.partitionBy("venue_name", "city").orderBy(
-        F.col("score_runs").desc_nulls_last(), F.col("overs").asc_nulls_last(),
-        F.col("team_name").asc_nulls_last(), F.col("score").asc_nulls_last())
-    best = inn.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return best.select("venue_name", "city", F.col("score").alias("highest_score"),
-                       F.col("team_name").alias("highest_scorer_team"),
-                       F.col("score_runs").alias("record_runs"), "overs")
-
-
-def venue_innings_totals(facts: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per raw (venue_name, city): matches, and runs and counts of scored first
-    and second innings.  Innings are summed per match before the venue shuffle."""
-    inn = scored_innings(scores)
-    first = (F.col("innings_order") == 1) & F.col("score_runs").isNotNull()
-    second = (F.col("innings_order") == 2) & F.col("score_runs").isNotNull()
-    per_match = inn.groupBy("match_id").agg(
-        F.sum(F.when(first, F.col("score_runs"))).alias("_s1"),
-        F.count(F.when(first, 1)).alias("_c1"),
-        F.sum(F.when(second, F.col("score_runs"))).alias("_s2"),
-        F.count(F.when(second, 1)).alias("_c2"),
-    )
-    return (facts.select("match_id", "venue_name", "city")
-            .join(per_match, "match_id", "left")
-            .groupBy("venue_name", "city")
-            .agg(F.count(F.lit(1)).alias("matches_played"),
-                 F.coalesce(F.sum("_s1"), F.lit(0)).alias("_s1"),
-                 F.coalesce(F.sum("_c1"), F.lit(0)).alias("_c1"),
-                 F.coalesce(F.sum("_s2"), F.lit(0)).alias("_s2"),
-                 F.coalesce(F.sum("_c2"), F.lit(0)).alias("_c2")))
+    scored = F.col("score_runs").isNotNull()
+    one = (F.col("innings_order") == 1) & scored
+    two = (F.col("innings_order") == 2) & scored
+    marked = match_innings(facts, scores).withColumn("_first", _first_of_match())
+    return marked.groupBy("venue_name", "city").agg(
+        F.count(F.when(F.col("_first"), 1)).alias("matches_played"),
+        F.coalesce(F.sum(F.when(one, F.col("score_runs"))), F.lit(0)).alias("_s1"),
+        F.count(F.when(one, 1)).alias("_c1"),
+        F.coalesce(F.sum(F.when(two, F.col("score_runs"))), F.lit(0)).alias("_s2"),
+        F.count(F.when(two, 1)).alias("_c2"),
+        F.min(_record_key()).alias("_rec"))
+
+
+def venue_records(facts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Record innings per raw (venue_name, city), NULLs forming their own group,
+    for groups with at least one scored innings."""
+    summary = venue_summary(facts, scores).where(F.col("_rec").isNotNull())
+    return summary.select("venue_name", "city", F.col("_rec.s").alias("highest_score"),
+                          F.col("_rec.t1").alias("highest_scorer_team"),
+                          (-F.col("_rec.r1")).alias("record_runs"),
+                          F.col("_rec.o1").alias("overs"))
 
 
 def rounded_mean(total: str, count: str) -> Column:
@@ -202,27 +214,27 @@ def rounded_mean(total: str, count: str) -> Column:
 
 def venue_innings_averages(facts: DataFrame, scores: DataFrame) -> DataFrame:
     """Matches played and mean first- and second-innings runs per venue and city."""
-    totals = venue_innings_totals(facts, scores)
-    return totals.select("venue_name", "city", "matches_played",
-                         rounded_mean("_s1", "_c1").alias("avg_innings_1_score"),
-                         rounded_mean("_s2", "_c2").alias("avg_innings_2_score"))
+    summary = venue_summary(facts, scores)
+    return summary.select("venue_name", "city", "matches_played",
+                          rounded_mean("_s1", "_c1").alias("avg_innings_1_score"),
+                          rounded_mean("_s2", "_c2").alias("avg_innings_2_score"))
 
 
 def venue_stats(facts: DataFrame, scores: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Venue mart: matches, innings averages, record innings and map position.
 
-    A NULL venue or city forms its own group but never matches a record, so
-    its record columns read 'N/A'.
+    A NULL venue or city forms its own group but gets no record ('N/A').
     """
-    averages = venue_innings_averages(facts, scores)
-    records = venue_records(facts, scores).drop("record_runs", "overs")
-    joined = averages.join(records, ["venue_name", "city"], "left")
-    filled = joined.select(
+    summary = venue_summary(facts, scores)
+    no_record = F.col("venue_name").isNull() | F.col("city").isNull() | F.col("_rec").isNull()
+    filled = summary.select(
         "venue_name", "city", "matches_played",
-        F.coalesce("avg_innings_1_score", F.lit(0)).alias("avg_innings_1_score"),
-        F.coalesce("avg_innings_2_score", F.lit(0)).alias("avg_innings_2_score"),
-        F.coalesce("highest_score", F.lit("N/A")).alias("highest_score"),
-        F.coalesce("highest_scorer_team", F.lit("N/A")).alias("highest_scorer_team"),
+        F.coalesce(rounded_mean("_s1", "_c1"), F.lit(0)).alias("avg_innings_1_score"),
+        F.coalesce(rounded_mean("_s2", "_c2"), F.lit(0)).alias("avg_innings_2_score"),
+        F.when(no_record, F.lit("N/A"))
+         .otherwise(F.coalesce(F.col("_rec.s"), F.lit("N/A"))).alias("highest_score"),
+        F.when(no_record, F.lit("N/A"))
+         .otherwise(F.coalesce(F.col("_rec.t1"), F.lit("N/A"))).alias("highest_scorer_team"),
     )
     return geo_enrich(filled, cities)
 
