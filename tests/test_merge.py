@@ -92,7 +92,8 @@ def test_replay_equals_day_by_day(spark, tmp_path, steps):
     expected = spark.read.parquet(base_path)
     for day in range(1, 6):
         rows = batches.where(F.col("batch_date") == D(2026, 7, day)).drop("batch_date")
-        expected = merge_day(expected, rows, "matches")
+        merge_day(expected, rows, "matches").write.parquet(str(tmp_path / f"day{day}"))
+        expected = spark.read.parquet(str(tmp_path / f"day{day}"))
     store = open_store(spark, str(tmp_path / "store"), base_path)
     got = replay(store, batches, "matches", days_per_step=steps)
     assert canonical(got.collect()) == canonical(expected.select(*MATCH_COLUMNS).collect())
@@ -109,3 +110,17 @@ def test_replay_resumes_after_stop(spark, tmp_path):
     fresh = replay(open_store(spark, str(tmp_path / "fresh"), base_path), batches, "matches")
     assert canonical(resumed.collect()) == canonical(fresh.collect())
     assert len(VersionedTable(spark, str(tmp_path / "store")).entries()) == 3
+
+
+def test_broadcast_and_shuffled_upserts_agree(spark):
+    from crease.operators.merge import _upsert_broadcast, _upsert_shuffled
+    target = spark.createDataFrame([m("k1", D(2026, 7, 5)), m("k2", D(2026, 7, 5)),
+                                    m("k2", D(2026, 7, 5)), m("k3", None), m("k6", D(2026, 7, 1))],
+                                   MATCH_SCHEMA)
+    source = spark.createDataFrame([m("k1", D(2026, 7, 5), status=None, team_2=None),
+                                    m("k2", D(2026, 7, 5), status="Won"), m("k4", D(2026, 7, 5)),
+                                    m("k3", None), m("k6", D(2026, 7, 2))], MATCH_SCHEMA)
+    keys = ["match_id", "fetch_date"]
+    a = canonical(_upsert_broadcast(target, source, keys).collect())
+    b = canonical(_upsert_shuffled(target, source, keys).collect())
+    assert a == b and len(a) == 8
