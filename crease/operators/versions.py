@@ -31,16 +31,23 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
-
-    def entries(self) -> list[dict]:
-        """All committed entries, oldest first (one small row per commit)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        self._cache: list[dict] | None = None
+
+    def entries(self, refresh: bool = False) -> list[dict]:
+        """All committed entries, oldest first (one small row per commit).
+
+        The log is read once per object and extended by its own commits; pass
+        ``refresh`` to see commits made by other writers.
+        """
+        if self._cache is None or refresh:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                    raise
+                rows = []
+            self._cache = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return list(self._cache)
 
     def latest(self) -> dict | None:
         entries = self.entries()
@@ -54,8 +61,10 @@ class VersionedTable:
         return self.spark.read.parquet(entry["path"])
 
     def _append_log(self, entry: dict) -> dict:
+        known = self.entries()
         row = self.spark.createDataFrame([entry], LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._cache = known + [entry]
         return entry
 
     def adopt(self, path: str, last_day: dt.date | None = None, batch_id: int | None = None) -> dict:

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from crease.operators import flatten
 from crease.operators.ordered import consecutive_pairs, prior_max, rank_in_group
+from crease.operators.merge import upsert_checked
 from crease.operators.polls import classify_polls, landed_winners
+from crease.operators.versions import VersionedTable
 from crease.schemas import (LANDING_INDEX_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLUMNS,
                             QUARANTINE_SCHEMA, SCORE_BATCH_SCHEMA)
 from crease.session import cut_lineage, work_dir
 from crease.sources.feed import read_feed, read_raw_bodies
-from crease.sources.tables import scan_table, write_batch
+from crease.sources.tables import by_day, scan_table, write_batch
 
 GAP_MINUTES = 60
 
@@ -30,8 +32,10 @@ def land(polls: DataFrame, landing: str) -> None:
     Only the days present in ``polls`` are replaced.  Rejected polls go to the
     quarantine and never hide an earlier accepted poll of their day.  Bodies
     are parsed once: the verdicts (without bodies) are kept for both outputs
-    and the winning bodies are fetched by poll_id.
+    and the winning bodies are fetched by poll_id.  The index of landed polls
+    (one row per day) is a versioned table, so readers see whole runs only.
     """
+    spark = polls.sparkSession
     verdicts = classify_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = verdicts.where(~F.col("accepted")).select(
@@ -41,10 +45,15 @@ def land(polls: DataFrame, landing: str) -> None:
         landed = (winners.join(polls.select("poll_id", "body"), "poll_id", "inner")
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            (landed.select("body", "batch_date").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
-             .text(f"{landing}/raw"))
-            write_batch(landed.select("poll_id", "polled_at", "batch_date"), f"{landing}/index")
+            (by_day(landed.select("body", "batch_date")).write
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_date").text(f"{landing}/raw"))
+            index = VersionedTable(spark, f"{landing}/index")
+            rows = landed.select("poll_id", "polled_at", "batch_date")
+            prev = index.latest()
+            if prev is not None:
+                rows = upsert_checked(index.read(prev), rows, ["batch_date"])
+            index.commit(rows.coalesce(1))
         finally:
             landed.unpersist()
     finally:
@@ -53,9 +62,11 @@ def land(polls: DataFrame, landing: str) -> None:
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Landed polls: (batch_date, poll_id, polled_at, body)."""
-    index = spark.read.schema(LANDING_INDEX_SCHEMA).parquet(f"{landing}/index")
+    index = VersionedTable(spark, f"{landing}/index")
+    rows = (index.read() if index.latest() is not None
+            else spark.createDataFrame([], LANDING_INDEX_SCHEMA))
     bodies = read_raw_bodies(spark, f"{landing}/raw")
-    return index.join(bodies, "batch_date", "inner").select(
+    return rows.join(bodies, "batch_date", "inner").select(
         "batch_date", "poll_id", "polled_at", "body")
 
 
@@ -70,14 +81,19 @@ def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None
     (Snappy Parquet by day).
 
     A day whose landed body has no ``data`` array produces no rows, so its
-    earlier clean output stays in place.
+    earlier clean output stays in place.  The landed documents (one per day)
+    are parsed once for both outputs.
     """
     payloads = read_feed(spark, f"{landing}/raw").select("batch_date", "data")
     if days is not None:
         payloads = payloads.where(F.col("batch_date").isin(days))
-    write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches")
-    write_batch(flatten.clean_scores(payloads, ["batch_date"], ["batch_date", "match_id"]),
-                f"{clean_root}/scores")
+    payloads = payloads.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches")
+        write_batch(flatten.clean_scores(payloads, ["batch_date"], ["batch_date", "match_id"]),
+                    f"{clean_root}/scores")
+    finally:
+        payloads.unpersist()
 
 
 def _landing(spark: SparkSession, root: str) -> str:

@@ -21,6 +21,8 @@ DEFAULT_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Day-partitioned tables hold a few hundred folders; list them on the driver.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

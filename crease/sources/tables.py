@@ -67,10 +67,22 @@ def within_limits(limits: dict[str, int]):
     return ok
 
 
+def by_day(df: DataFrame, day_col: str = "batch_date") -> DataFrame:
+    """Gather rows by day across as many tasks as the session shuffles into."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, day_col)
+
+
 def write_batch(df: DataFrame, path: str) -> None:
     """Write Snappy Parquet partitioned by ``batch_date``, replacing only the
-    days present in ``df`` and leaving every other day's folder alone."""
-    (df.write.mode("overwrite")
+    days present in ``df`` and leaving every other day's folder alone.
+
+    Rows are first gathered by day so each day is written as one file by one
+    task (a day of clean rows comes from one landed body, so it is small).
+    The explicit partition count keeps adaptive execution from merging the
+    days into a single writing task.
+    """
+    (by_day(df).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .partitionBy("batch_date")
