@@ -207,3 +207,32 @@ def approx_venue_run_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_
             .agg(F.count(F.lit(1)).alias("innings"), q.alias("_q"))
             .select("venue_name", "city", "innings", F.col("_q")[0].cast("int").alias("p50_runs"),
                     F.col("_q")[1].cast("int").alias("p90_runs")))
+
+
+def team_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Standings per normalised team name over the match facts.
+
+    Every staged match counts for each of its (non-null) teams: won when the
+    winner names the team, lost when it names the opponent, tied for a tied
+    match whose winner names neither side, no_result for 'No Result' and
+    'Abandoned', undecided for live or stale matches.  A side listed with no
+    opponent still counts as played.  The hot team's rows are combined on
+    the map side like any other.
+    """
+    facts = _facts(spark, root, as_of)
+    t1, t2 = cf.normalize_key("team_1"), cf.normalize_key("team_2")
+    sides = facts.select(
+        F.explode(F.array(F.struct(t1.alias("team"), t2.alias("opponent")),
+                          F.struct(t2.alias("team"), t1.alias("opponent")))).alias("s"),
+        cf.normalize_key("winner").alias("w"), "result_type")
+    rows = sides.select("s.team", "s.opponent", "w", "result_type").where(F.col("team").isNotNull())
+    won = F.coalesce(F.col("w") == F.col("team"), F.lit(False))
+    lost = F.coalesce(F.col("w") == F.col("opponent"), F.lit(False))
+    rt = F.col("result_type")
+    return rows.groupBy("team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count(F.when(won, 1)).alias("won"),
+        F.count(F.when(lost & ~won, 1)).alias("lost"),
+        F.count(F.when((rt == cf.MATCH_TIED) & ~won & ~lost, 1)).alias("tied"),
+        F.count(F.when(rt.isin(cf.NO_RESULT, cf.ABANDONED), 1)).alias("no_result"),
+        F.count(F.when(rt.isin(cf.LIVE, cf.STALE), 1)).alias("undecided"))

@@ -315,3 +315,19 @@ FROM base_matches WHERE datetimegmt IS NOT NULL"""
 
 STATUS_COUNTS_BY_DAY_SQL = f"""
 SELECT match_date, {STATUS_COUNTS} FROM ({MATCH_FACTS_SQL}) f GROUP BY match_date"""
+
+TEAM_STANDINGS_SQL = f"""
+WITH f AS ({MATCH_FACTS_SQL}),
+s AS (SELECT lower(trim(team_1)) AS team, lower(trim(team_2)) AS opponent, lower(trim(winner)) AS w,
+             result_type FROM f
+      UNION ALL
+      SELECT lower(trim(team_2)), lower(trim(team_1)), lower(trim(winner)), result_type FROM f),
+r AS (SELECT *, coalesce(w = team, false) AS won, coalesce(w = opponent, false) AS lost
+      FROM s WHERE team IS NOT NULL)
+SELECT team, CAST(count(*) AS BIGINT) AS played,
+  CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won,
+  CAST(count(*) FILTER (WHERE lost AND NOT won) AS BIGINT) AS lost,
+  CAST(count(*) FILTER (WHERE result_type = 'Match Tied' AND NOT won AND NOT lost) AS BIGINT) AS tied,
+  CAST(count(*) FILTER (WHERE result_type IN ('No Result', 'Abandoned')) AS BIGINT) AS no_result,
+  CAST(count(*) FILTER (WHERE result_type IN ('Live', '⚠️ LIVE STATUS OUTDATED')) AS BIGINT) AS undecided
+FROM r GROUP BY team"""

@@ -126,3 +126,15 @@ def test_dashboard_and_checks(golden):
 def test_innings_are_numbered_by_label(golden):
     m3 = golden["scores"].where("match_id = 'm3'").orderBy("innings_order").collect()
     assert [(r.team_name, r.runs) for r in m3] == [("Hawks", 300), ("Owls", 250), ("Owls", 99)]
+
+
+def test_team_standings_on_golden_rows(spark, golden, tmp_path):
+    from crease.plans import warehouse
+    golden["matches"].write.parquet(str(tmp_path / "base_matches.parquet"))
+    golden["scores"].write.parquet(str(tmp_path / "base_scores.parquet"))
+    rows = {r.team: r for r in warehouse.team_standings(spark, str(tmp_path), AS_OF).collect()}
+    assert (rows["lions"].played, rows["lions"].won, rows["lions"].lost) == (1, 1, 0)
+    assert (rows["bears"].played, rows["bears"].lost, rows["bears"].no_result) == (2, 1, 1)
+    assert (rows["owls"].tied, rows["hawks"].tied) == (1, 1)
+    assert (rows["cranes"].played, rows["cranes"].undecided) == (2, 2)
+    assert sum(r.played for r in rows.values()) == 14
