@@ -4,7 +4,7 @@ The history queries state the replay's result in closed form; the dashboard
 history rebuilds the match table for every day by brute force.
 """
 
-from crease.plans.warehouse_sql import STAGING_ORDER, STATUS_COUNTS, facts_sql, staged_sql
+from crease.plans.warehouse_sql import STAGING_ORDER, STATUS_COUNTS
 
 DAY = "DATE '2026-06-15'"
 MATCH_COLS = ["match_id", "team_1", "team_2", "match_name", "matchtype", "status", "match_date",

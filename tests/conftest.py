@@ -62,7 +62,10 @@ def duck_for(folder: str):
 
 @pytest.fixture(scope="session", params=["odd", "sf0.001"])
 def table_dir(request):
-    return os.path.join(data_root(), request.param)
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables below TEST_DATA_DIR")
+    return folder
 
 
 @pytest.fixture(scope="session")
