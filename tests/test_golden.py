@@ -138,3 +138,33 @@ def test_team_standings_on_golden_rows(spark, golden, tmp_path):
     assert (rows["owls"].tied, rows["hawks"].tied) == (1, 1)
     assert (rows["cranes"].played, rows["cranes"].undecided) == (2, 2)
     assert sum(r.played for r in rows.values()) == 14
+
+
+def _run_root(spark, tmp_path, body):
+    root = str(tmp_path / "tables")
+    polls = spark.createDataFrame([(1, dt.datetime(2026, 7, 10, 4, 0), body)], POLL_SCHEMA)
+    polls.write.parquet(f"{root}/feed_polls.parquet")
+    spark.createDataFrame([], MATCH_SCHEMA).write.parquet(f"{root}/base_matches.parquet")
+    spark.createDataFrame([], SCORE_SCHEMA).write.parquet(f"{root}/base_scores.parquet")
+    return root
+
+
+def test_run_batch_end_to_end(spark, golden, tmp_path):
+    from crease.plans.pipeline import run_batch
+    root = _run_root(spark, tmp_path, golden["body"])
+    summary = {r.name: (r.value, r.passed)
+               for r in run_batch(spark, root, day="2026-07-10", as_of=AS_OF, enforce=True).collect()}
+    assert summary["match_board"] == (7, True)
+    assert summary["venue_stats"] == (4, True)
+    assert summary["innings_facts"] == (9, True)
+    assert summary["dashboard_summary"] == (1, True)
+    assert all(passed for name, (_, passed) in summary.items() if name.startswith("not_null"))
+
+
+def test_run_batch_gate_fails_after_writing(spark, tmp_path):
+    from crease.operators.quality import QualityGateError
+    from crease.plans.pipeline import run_batch
+    one_team = dict(GOLDEN[0], id="solo", teams=["Zebras"])
+    root = _run_root(spark, tmp_path, json.dumps({"data": [one_team]}))
+    with pytest.raises(QualityGateError, match="team_2"):
+        run_batch(spark, root, day="2026-07-10", as_of=AS_OF, enforce=True)

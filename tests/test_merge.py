@@ -124,3 +124,15 @@ def test_broadcast_and_shuffled_upserts_agree(spark):
     a = canonical(_upsert_broadcast(target, source, keys).collect())
     b = canonical(_upsert_shuffled(target, source, keys).collect())
     assert a == b and len(a) == 8
+
+
+def test_conform_aligns_and_flags_long_values(spark):
+    from crease.schemas import MATCH_LENGTH_LIMITS
+    from crease.sources.tables import conform, within_limits
+    # Invented rows: one team name is longer than the 100-character limit.
+    rows = [("M1", "A" * 101, "x"), ("M2", "B", None)]
+    src = spark.createDataFrame(rows, "MATCH_ID string, Team_1 string, Extra string")
+    out = conform(src, MATCH_SCHEMA).withColumn("ok", within_limits(MATCH_LENGTH_LIMITS))
+    assert out.columns == MATCH_COLUMNS + ["ok"]
+    got = {r.match_id: (len(r.team_1), r.team_2, r.ok) for r in out.collect()}
+    assert got == {"M1": (101, None, False), "M2": (1, None, True)}
