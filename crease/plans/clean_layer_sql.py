@@ -81,3 +81,17 @@ totals AS (SELECT 'match_batches' AS tbl, count(*) AS rows FROM match_batches
 SELECT column_name, value AS top_value, CAST(n AS BIGINT) AS top_rows,
        n / totals.rows AS share
 FROM t JOIN totals ON split_part(column_name, '.', 1) = totals.tbl WHERE rn = 1"""
+
+MATCH_LISTING_SPANS_SQL = f"""
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id, batch_date
+                                                      ORDER BY {STAGING_ORDER}) AS rn
+                         FROM (SELECT DISTINCT * FROM match_batches) x) y WHERE rn = 1),
+s AS (SELECT match_id, batch_date, status,
+             row_number() OVER (PARTITION BY match_id ORDER BY batch_date DESC) AS rn,
+             min(batch_date) OVER (PARTITION BY match_id) AS first_listed,
+             count(*) OVER (PARTITION BY match_id) AS days_listed,
+             min(CASE WHEN matchended THEN batch_date END) OVER (PARTITION BY match_id) AS first_ended
+      FROM d)
+SELECT match_id, first_listed, batch_date AS last_listed, CAST(days_listed AS BIGINT) AS days_listed,
+       first_ended, status AS last_status
+FROM s WHERE rn = 1"""

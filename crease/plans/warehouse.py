@@ -236,3 +236,14 @@ def team_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
         F.count(F.when((rt == cf.MATCH_TIED) & ~won & ~lost, 1)).alias("tied"),
         F.count(F.when(rt.isin(cf.NO_RESULT, cf.ABANDONED), 1)).alias("no_result"),
         F.count(F.when(rt.isin(cf.LIVE, cf.STALE), 1)).alias("undecided"))
+
+
+def format_run_rates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Scoring rate per raw format and innings label over the innings facts:
+    innings with a run rate, their mean and best run rate."""
+    rows = models.innings_rows(_facts(spark, root, as_of), _scores(spark, root))
+    rated = rows.where(F.col("run_rate").isNotNull())
+    return rated.groupBy("matchtype", "innings").agg(
+        F.count(F.lit(1)).alias("innings_rated"),
+        F.avg("run_rate").alias("mean_run_rate"),
+        F.max("run_rate").alias("best_run_rate"))

@@ -331,3 +331,8 @@ SELECT team, CAST(count(*) AS BIGINT) AS played,
   CAST(count(*) FILTER (WHERE result_type IN ('No Result', 'Abandoned')) AS BIGINT) AS no_result,
   CAST(count(*) FILTER (WHERE result_type IN ('Live', '⚠️ LIVE STATUS OUTDATED')) AS BIGINT) AS undecided
 FROM r GROUP BY team"""
+
+FORMAT_RUN_RATES_SQL = f"""
+SELECT matchtype, innings, CAST(count(*) AS BIGINT) AS innings_rated,
+       avg(run_rate) AS mean_run_rate, max(run_rate) AS best_run_rate
+FROM ({INNINGS_FACTS_SQL}) i WHERE run_rate IS NOT NULL GROUP BY matchtype, innings"""
