@@ -21,11 +21,21 @@ def require_data(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("data").isNotNull())
 
 
+def drop_null_ids(df: DataFrame, column: str = "match_id") -> DataFrame:
+    """Remove rows without a match id."""
+    return df.where(F.col(column).isNotNull())
+
+
+def team_at(teams, i: int):
+    """The i-th team of the array, NULL when the array is shorter or NULL."""
+    return F.get(F.col(teams) if isinstance(teams, str) else teams, i)
+
+
 def explode_matches(payloads: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``data`` element with a non-null id, repeats kept, with its
     position in the array (``_elem``)."""
     elems = require_data(payloads).select(*keys, F.posexplode("data").alias("_elem", "m"))
-    return elems.where(F.col("m.id").isNotNull())
+    return drop_null_ids(elems, "m.id")
 
 
 def project_matches(elements: DataFrame, keys: list[str]) -> DataFrame:
@@ -35,8 +45,8 @@ def project_matches(elements: DataFrame, keys: list[str]) -> DataFrame:
     return elements.select(
         *keys,
         m["id"].alias("match_id"),
-        F.get(m["teams"], 0).alias("team_1"),
-        F.get(m["teams"], 1).alias("team_2"),
+        team_at(m["teams"], 0).alias("team_1"),
+        team_at(m["teams"], 1).alias("team_2"),
         m["name"].alias("match_name"),
         m["matchType"].alias("matchtype"),
         m["status"].alias("status"),

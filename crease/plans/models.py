@@ -226,17 +226,21 @@ def venue_stats(facts: DataFrame, scores: DataFrame, cities: DataFrame | None =
     A NULL venue or city forms its own group but gets no record ('N/A').
     """
     summary = venue_summary(facts, scores)
-    no_record = F.col("venue_name").isNull() | F.col("city").isNull() | F.col("_rec").isNull()
-    filled = summary.select(
+    keyed = F.col("venue_name").isNotNull() & F.col("city").isNotNull()
+    stats = summary.select(
         "venue_name", "city", "matches_played",
-        F.coalesce(rounded_mean("_s1", "_c1"), F.lit(0)).alias("avg_innings_1_score"),
-        F.coalesce(rounded_mean("_s2", "_c2"), F.lit(0)).alias("avg_innings_2_score"),
-        F.when(no_record, F.lit("N/A"))
-         .otherwise(F.coalesce(F.col("_rec.s"), F.lit("N/A"))).alias("highest_score"),
-        F.when(no_record, F.lit("N/A"))
-         .otherwise(F.coalesce(F.col("_rec.t1"), F.lit("N/A"))).alias("highest_scorer_team"),
+        rounded_mean("_s1", "_c1").alias("avg_innings_1_score"),
+        rounded_mean("_s2", "_c2").alias("avg_innings_2_score"),
+        F.when(keyed, F.col("_rec.s")).alias("highest_score"),
+        F.when(keyed, F.col("_rec.t1")).alias("highest_scorer_team"),
     )
-    return geo_enrich(filled, cities)
+    return geo_enrich(fill_venue_defaults(stats), cities)
+
+
+def fill_venue_defaults(stats: DataFrame) -> DataFrame:
+    """Missing averages become 0; a missing record and record holder 'N/A'."""
+    return stats.fillna({"avg_innings_1_score": 0, "avg_innings_2_score": 0,
+                         "highest_score": "N/A", "highest_scorer_team": "N/A"})
 
 
 def status_counts(facts: DataFrame) -> list[Column]:
