@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.keys import normalize_key
+from crease.sources.tables import literal_table
 
 # Known feed cities keyed by trimmed lower-cased name:
 # (city, country, flag code, latitude, longitude, map x, map y).
@@ -50,7 +51,7 @@ CITY_SCHEMA = T.StructType([
 
 def city_lookup(spark: SparkSession) -> DataFrame:
     """The lookup as a DataFrame; it has a fixed 18 rows, so it is safe to broadcast."""
-    return spark.createDataFrame(CITIES, CITY_SCHEMA)
+    return literal_table(spark, CITIES, CITY_SCHEMA)
 
 
 def geo_enrich(venues: DataFrame, cities: DataFrame | None = None,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.sources.tables import literal_table
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -62,7 +64,8 @@ class VersionedTable:
 
     def _append_log(self, entry: dict) -> dict:
         known = self.entries()
-        row = self.spark.createDataFrame([entry], LOG_SCHEMA)
+        row = literal_table(self.spark, [tuple(entry[f.name] for f in LOG_SCHEMA.fields)],
+                            LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
         self._cache = known + [entry]
         return entry

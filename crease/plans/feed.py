@@ -21,7 +21,7 @@ from crease.schemas import (LANDING_INDEX_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLU
                             QUARANTINE_SCHEMA, SCORE_BATCH_SCHEMA)
 from crease.session import cut_lineage, work_dir
 from crease.sources.feed import read_feed, read_raw_bodies
-from crease.sources.tables import by_day, scan_table, write_batch
+from crease.sources.tables import by_day, literal_table, scan_table, write_batch
 
 GAP_MINUTES = 60
 
@@ -64,7 +64,7 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Landed polls: (batch_date, poll_id, polled_at, body)."""
     index = VersionedTable(spark, f"{landing}/index")
     rows = (index.read() if index.latest() is not None
-            else spark.createDataFrame([], LANDING_INDEX_SCHEMA))
+            else literal_table(spark, [], LANDING_INDEX_SCHEMA))
     bodies = read_raw_bodies(spark, f"{landing}/raw")
     return rows.join(bodies, "batch_date", "inner").select(
         "batch_date", "poll_id", "polled_at", "body")

@@ -16,9 +16,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease import functions as cf
 from crease.schemas import MATCH_COLUMNS, STAGING_TIE_COLUMNS
+from crease.sources.tables import literal_table
 
 COUNT_MEASURES = ["total_matches", "live_matches", "completed_matches", "abandoned_matches",
                   "no_result_matches"]
@@ -109,7 +111,8 @@ def daily_dashboards(state: DataFrame, batches: DataFrame, days: list[dt.date],
     distinct = (running.select("day", "measure", change.alias("delta"))
                 .groupBy("day", "measure").agg(F.sum("delta").alias("delta")))
     spark = state.sparkSession
-    anchors = spark.createDataFrame([(d,) for d in days], "day date")
+    anchors = literal_table(spark, [(d,) for d in days],
+                            T.StructType([T.StructField("day", T.DateType())]))
     per_day = (counts.unionByName(distinct).groupBy("day").pivot("measure", MEASURES)
                .agg(F.sum("delta")))
     per_day = anchors.join(per_day, "day", "full_outer")

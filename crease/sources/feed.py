@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.schemas import PAYLOAD_SCHEMA
+from crease.sources.tables import literal_table
 
 LANDED_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
 
@@ -25,7 +26,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(LANDED_SCHEMA).option("multiLine", True).json(path)
     except AnalysisException as err:
         if _missing(err):
-            return spark.createDataFrame([], LANDED_SCHEMA)
+            return literal_table(spark, [], LANDED_SCHEMA)
         raise
 
 

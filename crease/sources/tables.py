@@ -11,6 +11,17 @@ from pyspark.sql import types as T
 TABLE_NAMES = ("feed_polls", "match_batches", "score_batches", "base_matches", "base_scores")
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small DataFrame of literal rows, built in the JVM (no Python workers
+    are needed to read it, and the optimizer sees it as a local relation)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a named table below a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -92,8 +103,8 @@ def write_batch(df: DataFrame, path: str) -> None:
 def create_tables(spark: SparkSession, root: str) -> None:
     """Create the two empty, typed warehouse tables below ``root``."""
     from crease.schemas import MATCH_SCHEMA, SCORE_SCHEMA
-    spark.createDataFrame([], MATCH_SCHEMA).write.mode("errorifexists").parquet(f"{root}/matches")
-    spark.createDataFrame([], SCORE_SCHEMA).write.mode("errorifexists").parquet(f"{root}/scores")
+    literal_table(spark, [], MATCH_SCHEMA).write.mode("errorifexists").parquet(f"{root}/matches")
+    literal_table(spark, [], SCORE_SCHEMA).write.mode("errorifexists").parquet(f"{root}/scores")
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
