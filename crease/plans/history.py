@@ -51,13 +51,16 @@ def staged_versions(state: DataFrame, batches: DataFrame, start: dt.date) -> Dat
     """
     events = (state.select(*MATCH_COLUMNS, F.lit(start).alias("_day"))
               .unionByName(batches.select(*MATCH_COLUMNS, F.col("batch_date").alias("_day"))))
-    per_day = events.groupBy("match_id", "_day").agg(F.max(_version_struct()).alias("_v"))
     w = Window.partitionBy("match_id").orderBy("_day")
-    running = per_day.select(
-        "match_id", F.col("_day").alias("_from"),
-        F.lead("_day").over(w).alias("_until"),
-        F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"))
-    return running.select("match_id", "_from", "_until", "_v.*")
+    running = events.select(
+        "match_id", "_day",
+        F.max(_version_struct()).over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_v"),
+        F.lead("_day").over(w).alias("_next"))
+    # All rows of one day share the running maximum; keep the day's last row,
+    # whose next row starts the following day.
+    last = running.where(F.col("_next").isNull() | (F.col("_next") != F.col("_day")))
+    return last.select("match_id", F.col("_day").alias("_from"), F.col("_next").alias("_until"),
+                       "_v.*")
 
 
 def _delta(measure: str, day: Column, sign: int, value: Column | None = None) -> Column:
@@ -99,22 +102,20 @@ def daily_dashboards(state: DataFrame, batches: DataFrame, days: list[dt.date],
     deltas = v.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")) \
         .select("e.*")
 
-    counts = (deltas.where(F.col("value").isNull()).groupBy("day", "measure")
-              .agg(F.sum("delta").alias("delta")))
-    per_value = (deltas.where(F.col("value").isNotNull()).groupBy("measure", "value", "day")
-                 .agg(F.sum("delta").alias("d")))
+    per_value = deltas.groupBy("measure", "value", "day").agg(F.sum("delta").alias("d"))
     wv = Window.partitionBy("measure", "value").orderBy("day").rowsBetween(
         Window.unboundedPreceding, 0)
     running = per_value.withColumn("_run", F.sum("d").over(wv))
-    change = (F.when(F.col("_run") > 0, 1).otherwise(0)
-              - F.when(F.col("_run") - F.col("d") > 0, 1).otherwise(0))
-    distinct = (running.select("day", "measure", change.alias("delta"))
-                .groupBy("day", "measure").agg(F.sum("delta").alias("delta")))
+    # Counts add their deltas; a distinct value adds 1 when its running count
+    # turns positive and -1 when it falls back to zero.
+    change = F.when(F.col("value").isNull(), F.col("d")).otherwise(
+        F.when(F.col("_run") > 0, 1).otherwise(0)
+        - F.when(F.col("_run") - F.col("d") > 0, 1).otherwise(0))
+    changes = running.select("day", "measure", change.alias("delta"))
     spark = state.sparkSession
     anchors = literal_table(spark, [(d,) for d in days],
                             T.StructType([T.StructField("day", T.DateType())]))
-    per_day = (counts.unionByName(distinct).groupBy("day").pivot("measure", MEASURES)
-               .agg(F.sum("delta")))
+    per_day = changes.groupBy("day").pivot("measure", MEASURES).agg(F.sum("delta"))
     per_day = anchors.join(per_day, "day", "full_outer")
     cum = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     totals = per_day.select("day", *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(cum).cast("long")
