@@ -40,9 +40,12 @@ FREQUENT_SHARE = 2.0 ** -20
 FAMILY_NODES = 100
 #: Mean number of nodes in one block of a family.
 BLOCK_NODES = 400
-#: Longest prefix extension, and the cost of verifying a candidate in lookups.
-MAX_MATCHES = 4
-VERIFY_COST = 4.0
+#: Longest prefix extension as a share of the set, and the cost of comparing
+#: one shingle of a candidate, in lookups.
+LONGEST_EXTENSION = 1 / 16
+COMPARE_COST = 1 / 200
+#: Most document ids that are sent to every task; more are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -66,7 +69,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = scratch.save(_candidates(cold, percent))
     blocks = scratch.save(_family_blocks(hot, scratch))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(blocks.select("node"))
-    sets = scratch.save(_sets(texts, signatures, needed, size))
+    sets = scratch.save(_sets(texts, signatures, needed, size, scratch))
     links = _verified(pairs, sets, percent).union(_family_links(blocks, sets, percent))
     members = connected_components(links, scratch)
     nodes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
@@ -133,10 +136,10 @@ def _signature(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, perc
         count = np.where(known[at] == shingles, counts[at], 1)
     order = np.lexsort((mix(shingles), count))
     overlap = -(-percent * n // 100)
-    longest = min(MAX_MATCHES, overlap)
+    longest = max(1, int(n * LONGEST_EXTENSION))
     lookups = np.cumsum(count[order[:n - overlap + longest]])[n - overlap:]
     tries = np.arange(1, longest + 1)
-    matches = int(np.argmin(lookups * (1 + VERIFY_COST / tries))) + 1
+    matches = int(np.argmin(lookups * (1 + n * COMPARE_COST / tries))) + 1
     node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
     return n, node, matches, shingles[order[:n - overlap + matches]].view(np.int64)
 
@@ -183,7 +186,8 @@ def _family_blocks(rows: DataFrame, scratch: Scratch) -> DataFrame:
                     F.greatest("block", "other").alias("j")))
 
 
-def _sets(texts: DataFrame, signatures: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+def _sets(texts: DataFrame, signatures: DataFrame, needed: DataFrame, size: int,
+          scratch: Scratch) -> DataFrame:
     """Whole shingle sets of the needed nodes, each read from one of its documents."""
     first = (signatures.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id")).join(needed.distinct(), "node", "left_semi"))
@@ -194,7 +198,10 @@ def _sets(texts: DataFrame, signatures: DataFrame, needed: DataFrame, size: int)
             yield pa.record_batch([pa.array([xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sets], pa.int64()),
                                    pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    return (texts.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    wanted = scratch.save(first.select("doc_id").distinct())
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    return (texts.join(wanted, "doc_id", "left_semi").select("text")
             .mapInArrow(build, "node long, shingles binary").dropDuplicates(["node"]))
 
 
