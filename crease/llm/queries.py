@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crease.llm import decontamination, mixing, sharding
+from crease.llm import repeated_lines as lines
 from crease.llm import similar_documents as similar
 
 
@@ -14,3 +17,30 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word shingles, similarity 0.8."""
     return similar.similar_documents(_table(spark, folder, "documents"), size=5, percent=80)
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that at least 10 of them share, as counts and a digest."""
+    done = lines.drop_repeated_lines(_table(spark, folder, "documents"), min_docs=10)
+    return done.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to 24 shards of equal row counts, with their size and checksum."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, 24, order=["text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of the item that was found."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order over all documents that evens out the sources, using none more than twice."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, max_repeats=2.0).select("doc_id", "source", "tokens", "epoch", "place")
