@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, mixing, sharding
+from crease.llm import decontamination, mixing, quality, sharding, toxicity
 from crease.llm import repeated_lines as lines
+from crease.llm import repeated_passages as passages
 from crease.llm import similar_documents as similar
 
 
@@ -44,3 +45,30 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A training order over all documents that evens out the sources, using none more than twice."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs, max_repeats=2.0).select("doc_id", "source", "tokens", "epoch", "place")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 13 words and more that an earlier document has."""
+    done = passages.drop_repeated_passages(_table(spark, folder, "documents"), window=13)
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents; a third of the labels is held out to measure the classifier."""
+    docs, labels = (_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return _judged(toxicity.score_toxicity(docs, model), held_out, 0.7)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents; a fifth of the labels is held out to measure the classifier."""
+    docs, labels = (_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    return _judged(quality.score_quality(docs, model), held_out, 0.3)
+
+
+def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
