@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, mixing, quality, sharding, toxicity
+from crease.llm import decontamination, mixing, neighbours, quality, sharding, toxicity
 from crease.llm import repeated_lines as lines
 from crease.llm import repeated_passages as passages
 from crease.llm import similar_documents as similar
@@ -72,3 +72,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector among all vectors."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
