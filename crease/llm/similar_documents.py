@@ -11,6 +11,8 @@ more evidence before anything is verified.
 Groups of copies never turn into pairs:
 
 * documents with equal shingle sets become one node first;
+* every node is verified against one of its candidates first, and pairs that
+  these links already connect need no look;
 * a prefix shingle that very many nodes share marks a family of near copies.
   Families are compared block against block, and each comparison returns a
   spanning forest of the links it finds, not all of them.
@@ -35,7 +37,7 @@ from crease.llm.shingles import mix, shingle_set
 
 #: A shingle gets a known frequency when it makes up at least this share of all
 #: shingles, so at most 1 / FREQUENT_SHARE entries are sent to the tasks.
-FREQUENT_SHARE = 2.0 ** -20
+FREQUENT_SHARE = 2.0 ** -22
 #: Nodes that share one prefix shingle before they are compared as a family.
 FAMILY_NODES = 100
 #: Mean number of nodes in one block of a family.
@@ -70,8 +72,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks = scratch.save(_family_blocks(hot, scratch))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(blocks.select("node"))
     sets = scratch.save(_sets(texts, signatures, needed, size, scratch))
-    links = _verified(pairs, sets, percent).union(_family_links(blocks, sets, percent))
+    links = scratch.save(_verified(_one_partner(pairs), sets, percent)
+                         .union(_family_links(blocks, sets, percent)))
     members = connected_components(links, scratch)
+    rest = _verified(_apart(pairs, members), sets, percent)
+    members = connected_components(rest.union(members), scratch)
     nodes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = nodes.join(members, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
@@ -209,6 +214,19 @@ def _linked(both: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int, pe
     return 100 * both >= percent * (a + b - both)
 
 
+def _one_partner(pairs: DataFrame) -> DataFrame:
+    """One candidate partner per node: in a group of copies these pairs suffice to connect it."""
+    return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+
+
+def _apart(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs whose nodes are not in one component yet."""
+    for side in ("a", "b"):
+        known = members.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        pairs = pairs.join(known, side, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
