@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.scratch import Scratch
-
-#: Most rows that are sent to every task; larger tables are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
+from crease.llm.scratch import Scratch, broadcast_if_small
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -53,8 +50,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in which no item is found, with all their columns."""
     key = options.get("id_col", "doc_id")
-    found = find_items(docs, items, **options).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(key).cast("long") == F.col("_found"), "left_anti")
+    found = Scratch(docs.sparkSession, "remove_contaminated").save(
+        find_items(docs, items, **options).select(F.col("doc_id").alias("_found")).distinct())
+    return docs.join(broadcast_if_small(found), F.col(key).cast("long") == F.col("_found"), "left_anti")
 
 
 def _shingles(texts: DataFrame, size: int) -> DataFrame:
@@ -86,6 +84,4 @@ def _sketches(wanted: DataFrame, percent: int) -> DataFrame:
 def _matches(texts: DataFrame, shingles: DataFrame, size: int) -> DataFrame:
     """Distinct shingles that each document shares with each item."""
     found = _shingles(texts, size)
-    if shingles.count() <= BROADCAST_ROWS:
-        shingles = F.broadcast(shingles)
-    return found.join(shingles, "shingle").dropDuplicates(["doc_id", "item_id", "shingle"])
+    return found.join(broadcast_if_small(shingles), "shingle").dropDuplicates(["doc_id", "item_id", "shingle"])

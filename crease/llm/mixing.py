@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.llm.scratch import Scratch
+from crease.llm.scratch import Scratch, broadcast_if_small
 
 #: Exponents tried at once, and how often the interval between two is searched again.
 TRIES = 64
@@ -50,8 +50,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)), F.lit(1)).cast("long"))
     sources = source_weights(rows, source_col, scratch, max_repeats, min_entropy, budget)
 
-    used = (rows.join(F.broadcast(sources) if sources.count() <= 100_000 else sources,
-                      F.col(source_col).eqNullSafe(F.col("_source")))
+    used = (rows.join(broadcast_if_small(sources), F.col(source_col).eqNullSafe(F.col("_source")))
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("_passes").cast("int") - 1)))
             .withColumn("_order", F.xxhash64(F.lit(seed), "epoch", id_col))
             .withColumn("_block", F.pmod("_order", F.col("_blocks"))))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -202,3 +203,15 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [shared.value.score(texts.iloc[i:i + GROUP_DOCS].tolist()) for i in range(0, len(texts), GROUP_DOCS)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+
+    return docs.where(score(F.col(text_col).cast("string")) >= threshold)

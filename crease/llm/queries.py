@@ -63,10 +63,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents; a fifth of the labels is held out to measure the classifier."""
-    docs, labels = (_table(spark, folder, t) for t in ("documents", "labels"))
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = quality.fit_quality(docs, labels.where(~held_out))
-    return _judged(quality.score_quality(docs, model), held_out, 0.3)
+    docs = _table(spark, folder, "documents")
+    scores = quality.score_quality(docs, quality_model(spark, docs, folder))
+    return _judged(scores, _held_out_quality(), 0.3)
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
+    """The classifier fitted on the labels that are not held out."""
+    return quality.fit_quality(docs, _table(spark, folder, "labels").where(~_held_out_quality()))
+
+
+def _held_out_quality() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:

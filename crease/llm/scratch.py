@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.session import work_dir
 
 
+#: Most rows of a few numbers each that are sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a saved table of narrow rows for broadcasting when it is small enough; else leave it to shuffling."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 class Scratch:
     """Writes intermediate tables of one run below the shared checkpoint folder.
 

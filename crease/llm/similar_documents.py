@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.scratch import Scratch
+from crease.llm.scratch import Scratch, broadcast_if_small
 from crease.llm.shingles import mix, shingle_set
 
 #: A shingle gets a known frequency when it makes up at least this share of all
@@ -46,8 +46,6 @@ BLOCK_NODES = 400
 #: one shingle of a candidate, in lookups.
 LONGEST_EXTENSION = 1 / 16
 COMPARE_COST = 1 / 200
-#: Most document ids that are sent to every task; more are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -86,6 +84,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs`` whose id names their component, with all their columns.
+
+    Of rows that repeat an id one stays.  Rows without an id stay as they are.
+    """
+    scratch = Scratch(docs.sparkSession, "keep_one_per_group")
+    found = scratch.save(similar_documents(docs, id_col, **options).where("doc_id IS NOT NULL")
+                         .groupBy(F.col("doc_id").alias("_id"))
+                         .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("_copy"),
+                              F.count(F.lit(1)).alias("_rows")).where("_copy OR _rows > 1"))
+    same = F.col(id_col).cast("long") == F.col("_id")
+    repeated = broadcast_if_small(scratch.save(found.where("NOT _copy").select("_id")))
+    return docs.join(broadcast_if_small(found), same, "left_anti").unionByName(
+        docs.join(repeated, same, "left_semi").dropDuplicates([id_col]))
+
+
 def _frequent_shingles(texts: DataFrame, size: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
     """Sorted frequent shingles and their counts over all documents.
 
@@ -203,9 +217,7 @@ def _sets(texts: DataFrame, signatures: DataFrame, needed: DataFrame, size: int,
             yield pa.record_batch([pa.array([xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sets], pa.int64()),
                                    pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    wanted = scratch.save(first.select("doc_id").distinct())
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(scratch.save(first.select("doc_id").distinct()))
     return (texts.join(wanted, "doc_id", "left_semi").select("text")
             .mapInArrow(build, "node long, shingles binary").dropDuplicates(["node"]))
 
