@@ -22,10 +22,12 @@ def run_rate(runs, overs) -> Column:
 
     Overs are divided as plain numbers (18.3 stays 18.3).  NULL unless overs > 0.
     The double is read through its shortest decimal form, so 18.3 is exactly 18.3.
+    Overs too large or too small for that form are divided as doubles.
     """
     r = _col(runs).cast("decimal(12,0)")
-    o = _col(overs).cast("decimal(20,8)")
-    return F.when(_col(overs) > 0, F.round(r / o, 2).cast("double"))
+    o = _col(overs).try_cast("decimal(20,8)")
+    exact = F.round(F.try_divide(r, o), 2).cast("double")
+    return F.when(_col(overs) > 0, F.coalesce(exact, F.round(F.try_divide(_col(runs).cast("double"), _col(overs)), 2)))
 
 
 def score_runs(score) -> Column:
@@ -42,14 +44,20 @@ def innings_label(order) -> Column:
     return expr
 
 
+def _json_number(text) -> Column:
+    """The double that a text spells in JSON's number syntax, else NULL."""
+    return F.when(_col(text).rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"),
+                  _col(text).try_cast("double"))
+
+
 def json_int(text) -> Column:
     """A JSON number sent as number or numeric text, as INT when integral."""
-    d = _col(text).try_cast("double")
+    d = _json_number(text)
     ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) <= 2147483647) & (d == F.floor(d))
     return F.when(ok, d.cast("int"))
 
 
 def json_double(text) -> Column:
     """A JSON number sent as number or numeric text, as DOUBLE."""
-    d = _col(text).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    d = _json_number(text)
+    return F.when(F.abs(d) < float("inf"), d)

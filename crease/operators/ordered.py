@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 
-
-def with_range_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS,
+def with_range_bucket(df: DataFrame, key: str, buckets: int | None = None,
                       name: str = "_bucket") -> DataFrame:
     """Add the index of the quantile range that ``key`` falls in.
 
-    Equal keys always share a range, so ranges never split ties.  The bounds
-    come from one approximate-percentile pass (a scalar subquery).
+    There are as many ranges as the session has shuffle partitions unless
+    ``buckets`` says otherwise.  Equal keys always share a range, so ranges
+    never split ties.  The bounds come from one approximate-percentile pass
+    (a scalar subquery).
     """
+    buckets = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.select(F.percentile_approx(key, probs, 10000)).scalar()
     with_bounds = df.withColumn("_bounds", bounds)
@@ -30,7 +31,7 @@ def with_range_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS,
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` over rows with a smaller ``order_col``
     (NULL for the first row).  ``order_col`` must be unique."""
     x = with_range_bucket(df, order_col, buckets)
@@ -46,7 +47,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
 
 
 def consecutive_pairs(df: DataFrame, order_cols: list[str], keep: list[str],
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Every pair of neighbouring rows in ``order_cols`` order, as ``prev_<c>``
     and ``c`` for each column in ``keep``.  Ranges are cut on the first order
     column; pairs that straddle two ranges come from the per-range first and
@@ -68,7 +69,7 @@ def consecutive_pairs(df: DataFrame, order_cols: list[str], keep: list[str],
 
 
 def rank_in_group(df: DataFrame, group_col: str, order_col: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Add ``_before`` (rows of the same group with a smaller ``order_col``) and
     ``_first`` (the group's least ``order_col``).
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crease.functions.timefmt import local_date
 
 DEFAULT_REASON = "Unknown feed error"
+END_MARK = "end of poll body"
 
 
 def _string_field(v: Column, path: str) -> Column:
@@ -24,8 +25,11 @@ def verdict_columns(body: Column) -> tuple[Column, Column]:
     reason is a non-empty string "reason", else a non-empty string "error",
     else the default.  Accepted polls have a NULL reason.
     """
-    v = F.try_parse_json(body)
-    is_object = v.isNotNull() & body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
+    # The parser stops after one value; in an array, anything behind the object shows.
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{END_MARK}"]')))
+    v = F.variant_get(whole, "$[0]", "variant")
+    is_object = (F.coalesce(F.try_variant_get(whole, "$[1]", "string") == END_MARK, F.lit(False))
+                 & F.schema_of_variant(v).startswith("OBJECT"))
     failed = F.coalesce(F.try_variant_get(v, "$.status", "string") == "failure", F.lit(False))
     has_error = F.variant_get(v, "$.error", "variant").isNotNull()
     accepted = F.coalesce(is_object & ~failed & ~has_error, F.lit(False))
@@ -37,6 +41,8 @@ def verdict_columns(body: Column) -> tuple[Column, Column]:
 
 def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """Polls with batch_date (Asia/Kolkata day of polled_at), accepted and reason."""
+    # JSON lets an object repeat a name; the last value counts, as in Spark's other JSON functions.
+    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     accepted, reason = verdict_columns(F.col("body"))
     cols = ["poll_id", "polled_at"] + (["body"] if keep_body else [])
     return polls.select(*cols, local_date("polled_at").alias("batch_date"),

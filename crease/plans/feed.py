@@ -2,26 +2,25 @@
 the feed's health.
 
 The landing folder holds, per Asia/Kolkata day, the raw JSON of that day's
-last accepted poll (``raw/``), the poll it came from (``index/``) and the
-rejected polls with their reason (``quarantine/``).
+last accepted poll with the poll it came from (``landed/``) and the rejected
+polls with their reason (``quarantine/``).
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import flatten
 from crease.operators.ordered import consecutive_pairs, prior_max, rank_in_group
-from crease.operators.merge import upsert_checked
 from crease.operators.polls import classify_polls, landed_winners
 from crease.operators.versions import VersionedTable
-from crease.schemas import (LANDING_INDEX_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLUMNS,
+from crease.schemas import (LANDED_COLUMNS, LANDED_POLL_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLUMNS,
                             QUARANTINE_SCHEMA, SCORE_BATCH_SCHEMA)
 from crease.session import cut_lineage, work_dir
-from crease.sources.feed import read_feed, read_raw_bodies
-from crease.sources.tables import by_day, literal_table, scan_table, write_batch
+from crease.sources.tables import is_missing, literal_table, scan_table, write_batch
 
 GAP_MINUTES = 60
 
@@ -29,69 +28,67 @@ GAP_MINUTES = 60
 def land(polls: DataFrame, landing: str) -> None:
     """Validate polls and land each day's last accepted body.
 
-    Only the days present in ``polls`` are replaced.  Rejected polls go to the
-    quarantine and never hide an earlier accepted poll of their day.  Bodies
-    are parsed once: the verdicts (without bodies) are kept for both outputs
-    and the winning bodies are fetched by poll_id.  The index of landed polls
-    (one row per day) is a versioned table, so readers see whole runs only.
+    Runs over parts of a feed, in any order and repeated or not, land the same
+    as one run over all of it: a landed body gives way only to a later poll of
+    its day, and rejected polls are added to the quarantine once.  Bodies are
+    parsed once, and only those of the winners (one per day) are moved.  Body
+    and poll are published together as one version of the landing table.
     """
     spark = polls.sparkSession
     verdicts = classify_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = verdicts.where(~F.col("accepted")).select(
             "poll_id", "polled_at", "reason", "batch_date")
-        write_batch(rejected, f"{landing}/quarantine")
-        winners = landed_winners(verdicts)
-        landed = (winners.join(polls.select("poll_id", "body"), "poll_id", "inner")
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            (by_day(landed.select("body", "batch_date")).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_date").text(f"{landing}/raw"))
-            index = VersionedTable(spark, f"{landing}/index")
-            rows = landed.select("poll_id", "polled_at", "batch_date")
-            prev = index.latest()
-            if prev is not None:
-                rows = upsert_checked(index.read(prev), rows, ["batch_date"])
-            index.commit(rows.coalesce(1))
-        finally:
-            landed.unpersist()
+        known = read_quarantine(spark, landing).select("poll_id")
+        (rejected.join(known, "poll_id", "left_anti").hint("rebalance", "batch_date")
+         .write.mode("append").partitionBy("batch_date").parquet(f"{landing}/quarantine"))
+        landed = polls.select("poll_id", "body").join(F.broadcast(landed_winners(verdicts)), "poll_id")
+        table = VersionedTable(spark, f"{landing}/landed")
+        rows = landed.select(*LANDED_COLUMNS)
+        if table.latest() is not None:
+            rows = table.read().select(*LANDED_COLUMNS).unionByName(rows)
+            best = F.max_by(F.struct("poll_id", "polled_at", "body"), F.struct("polled_at", "poll_id"))
+            rows = rows.groupBy("batch_date").agg(best.alias("w")).select("batch_date", "w.*")
+        table.commit(rows)
     finally:
         verdicts.unpersist()
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Landed polls: (batch_date, poll_id, polled_at, body)."""
-    index = VersionedTable(spark, f"{landing}/index")
-    rows = (index.read() if index.latest() is not None
-            else literal_table(spark, [], LANDING_INDEX_SCHEMA))
-    bodies = read_raw_bodies(spark, f"{landing}/raw")
-    return rows.join(bodies, "batch_date", "inner").select(
-        "batch_date", "poll_id", "polled_at", "body")
+    table = VersionedTable(spark, f"{landing}/landed")
+    rows = table.read() if table.latest() is not None else literal_table(spark, [], LANDED_POLL_SCHEMA)
+    return rows.select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     """Rejected polls with their reason."""
-    return (spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{landing}/quarantine")
-            .select("poll_id", "polled_at", "reason"))
+    try:
+        rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{landing}/quarantine")
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        rows = literal_table(spark, [], QUARANTINE_SCHEMA)
+    return rows.select("poll_id", "polled_at", "reason")
 
 
 def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None = None) -> None:
     """Flatten the landed days (or only ``days``) into the clean layer
     (Snappy Parquet by day).
 
-    A day whose landed body has no ``data`` array produces no rows, so its
-    earlier clean output stays in place.  The landed documents (one per day)
-    are parsed once for both outputs.
+    Every day whose landed body has a ``data`` array is replaced, also when no
+    rows result; a day without one keeps its earlier output.  The landed
+    documents (one per day) are parsed once for both outputs.
     """
-    payloads = read_feed(spark, f"{landing}/raw").select("batch_date", "data")
+    landed = read_landed(spark, landing)
     if days is not None:
-        payloads = payloads.where(F.col("batch_date").isin(days))
-    payloads = payloads.persist(StorageLevel.MEMORY_AND_DISK)
+        landed = landed.where(F.col("batch_date").isin(days))
+    payloads = flatten.parse_payloads(landed, ["batch_date"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches")
+        replaced = [r[0] for r in payloads.where("data IS NOT NULL").select("batch_date").distinct().collect()]
+        write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches", replaced)
         write_batch(flatten.clean_scores(payloads, ["batch_date"], ["batch_date", "match_id"]),
-                    f"{clean_root}/scores")
+                    f"{clean_root}/scores", replaced)
     finally:
         payloads.unpersist()
 
@@ -137,29 +134,27 @@ def feed_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per day: polls, accepted, rejected, distinct bodies, late arrivals and the
     number of matches in the landed body.
 
-    One aggregation carries the counts and the day's winning body (bodies are
-    compared by SHA-256 digest); late arrivals come from a parallel prefix
-    maximum of polled_at in poll_id order.
+    Bodies are compared by SHA-256 digest, and only the landed one of each day
+    is looked up again; late arrivals come from a parallel prefix maximum of
+    polled_at in poll_id order.
     """
     polls = scan_table(spark, root, "feed_polls")
-    v = classify_polls(polls, keep_body=True)
-    win = F.max_by(F.when(F.col("accepted"), F.col("body")),
-                   F.when(F.col("accepted"), F.struct("polled_at", "poll_id")))
+    v = cut_lineage(classify_polls(polls, keep_body=True).withColumn("body", F.sha2("body", 256)))
     per_day = v.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("polls"),
         F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
         F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
-        F.count_distinct(F.sha2("body", 256)).alias("distinct_bodies"),
-        win.alias("_landed"))
-    late = (prior_max(classify_polls(polls).select("poll_id", "polled_at", "batch_date"),
+        F.count_distinct("body").alias("distinct_bodies"))
+    landed = polls.select("poll_id", "body").join(F.broadcast(landed_winners(v)), "poll_id").select(
+        "batch_date", F.json_array_length(F.get_json_object("body", "$.data")).alias("landed_matches"))
+    late = (prior_max(v.select("poll_id", "polled_at", "batch_date"),
                       "poll_id", "polled_at", "_prior")
             .groupBy("batch_date")
             .agg(F.count(F.when(F.col("polled_at") < F.col("_prior"), 1)).alias("late_polls")))
-    landed_matches = F.json_array_length(F.get_json_object("_landed", "$.data"))
-    return (per_day.join(late, "batch_date", "left")
+    return (per_day.join(late, "batch_date", "left").join(landed, "batch_date", "left")
             .select("batch_date", "polls", "accepted", "rejected", "distinct_bodies",
                     F.coalesce("late_polls", F.lit(0)).alias("late_polls"),
-                    landed_matches.alias("landed_matches")))
+                    "landed_matches"))
 
 
 def poll_gaps(spark: SparkSession, root: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:

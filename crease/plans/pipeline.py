@@ -7,6 +7,7 @@ published marts and the report can be inspected.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -20,9 +21,11 @@ from crease.plans.feed import clean, land
 from crease.plans.loads import merge_day, open_store
 from crease.plans.warehouse import DEFAULT_AS_OF, STAGING_NOT_NULL, STAGING_UNIQUE
 from crease.session import work_dir
-from crease.sources.tables import as_date, read_staged, scan_table, table_path
+from crease.sources.tables import as_date, is_missing, read_staged, scan_table, table_path
 
 DEFAULT_DAY = "2026-06-15"
+# Midnight in Asia/Kolkata, seen from midnight UTC of the same date.
+LOCAL_MIDNIGHT = -dt.timedelta(hours=5, minutes=30)
 SUMMARY_COLUMNS = ["step", "name", "value", "passed"]
 
 
@@ -76,19 +79,26 @@ def _day_folder(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
         return read_staged(spark, folder)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing(err):
             return None
         raise
 
 
 def run_batch(spark: SparkSession, root: str, day=DEFAULT_DAY, as_of=DEFAULT_AS_OF,
-              enforce: bool = False) -> DataFrame:
-    """One scheduled run for ``day``: validate and land the polls, clean the
+              enforce: bool = False, work: str | None = None) -> DataFrame:
+    """One scheduled run for ``day``: validate and land the day's polls, clean the
     day, upsert the match table and then the score table, rebuild models and
-    marts, and check staging.  A day that landed no data changes no table."""
+    marts, and check staging.  A day that landed no data changes no table.
+
+    The first run starts from the base tables below ``root``.  Runs that share
+    a ``work`` folder continue from the tables the one before left there.
+    """
     day = as_date(day)
-    run = work_dir(spark, "run_batch")
-    land(scan_table(spark, root, "feed_polls"), f"{run}/landing")
+    run = work or work_dir(spark, "run_batch")
+    polls = scan_table(spark, root, "feed_polls")
+    start, end = (F.lit(dt.datetime.combine(day, dt.time()) + LOCAL_MIDNIGHT + dt.timedelta(days=n))
+                  .cast("timestamp_ntz") for n in (0, 1))
+    land(polls.where((F.col("polled_at") >= start) & (F.col("polled_at") < end)), f"{run}/landing")
     clean(spark, f"{run}/landing", f"{run}/clean", days=[day])
     matches = open_store(spark, f"{run}/warehouse/matches", table_path(root, "base_matches"))
     scores = open_store(spark, f"{run}/warehouse/scores", table_path(root, "base_scores"))

@@ -107,9 +107,11 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
 ])
 
-# The landing index: which poll each landed day's body came from.
-LANDING_INDEX_SCHEMA = T.StructType([
+# The landing table: each day's last accepted body and the poll it came from.
+LANDED_POLL_SCHEMA = T.StructType([
+    T.StructField("batch_date", T.DateType()),
     T.StructField("poll_id", T.LongType()),
     T.StructField("polled_at", T.TimestampNTZType()),
-    T.StructField("batch_date", T.DateType()),
+    T.StructField("body", T.StringType()),
 ])
+LANDED_COLUMNS = [f.name for f in LANDED_POLL_SCHEMA.fields]

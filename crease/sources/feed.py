@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.schemas import PAYLOAD_SCHEMA
-from crease.sources.tables import literal_table
+from crease.sources.tables import is_missing, literal_table
 
 LANDED_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
 
 
-def _missing(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Landed payload documents (one JSON object per file) with a declared schema.
 
@@ -25,13 +20,6 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(LANDED_SCHEMA).option("multiLine", True).json(path)
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing(err):
             return literal_table(spark, [], LANDED_SCHEMA)
         raise
-
-
-def read_raw_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """Landed bodies byte for byte, one row per day folder: (batch_date, body)."""
-    raw = (spark.read.schema("value string, batch_date date").option("wholetext", True)
-           .text(path))
-    return raw.select("batch_date", F.regexp_replace("value", r"\n\z", "").alias("body"))

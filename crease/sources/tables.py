@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,7 @@ def read_batch(spark: SparkSession, path: str, day) -> DataFrame:
     On a folder partitioned by ``batch_date`` this prunes to the day's folder;
     on a single file the filter is pushed into the Parquet scan.
     """
-    return spark.read.parquet(path).where(F.col("batch_date") == F.lit(as_date(day)))
+    return read_staged(spark, path).where(F.col("batch_date") == F.lit(as_date(day)))
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,21 +79,34 @@ def within_limits(limits: dict[str, int]):
     return ok
 
 
+def is_missing(err: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist."""
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 def by_day(df: DataFrame, day_col: str = "batch_date") -> DataFrame:
     """Gather rows by day across as many tasks as the session shuffles into."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(parts, day_col)
 
 
-def write_batch(df: DataFrame, path: str) -> None:
+def write_batch(df: DataFrame, path: str, days: list[dt.date] = ()) -> None:
     """Write Snappy Parquet partitioned by ``batch_date``, replacing only the
     days present in ``df`` and leaving every other day's folder alone.
 
+    Of ``days``, those that are stored but have no rows in ``df`` are emptied.
+
     Rows are first gathered by day so each day is written as one file by one
     task (a day of clean rows comes from one landed body, so it is small).
     The explicit partition count keeps adaptive execution from merging the
     days into a single writing task.
     """
+    emptied = set(days) & stored_days(df.sparkSession, path)
+    if emptied:
+        emptied -= {r[0] for r in df.select("batch_date").distinct().collect()}
+    for day in sorted(emptied):
+        (df.drop("batch_date").limit(0).coalesce(1).write.mode("overwrite")
+         .parquet(f"{path}/batch_date={day.isoformat()}"))
     (by_day(df).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
@@ -100,6 +114,17 @@ def write_batch(df: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def stored_days(spark: SparkSession, path: str) -> set[dt.date]:
+    """The days that have rows in a clean-layer table; none when it does not exist."""
+    try:
+        rows = read_staged(spark, path).select("batch_date").distinct().collect()
+    except AnalysisException as err:
+        if is_missing(err):
+            return set()
+        raise
+    return {r[0] for r in rows}
+
+
 def create_tables(spark: SparkSession, root: str) -> None:
     """Create the two empty, typed warehouse tables below ``root``."""
     from crease.schemas import MATCH_SCHEMA, SCORE_SCHEMA
