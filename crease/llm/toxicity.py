@@ -22,8 +22,8 @@ ORDERS = (4, 5)
 BITS = 20
 #: N-grams in fewer sampled texts than this are ignored; the most telling ones are kept.
 MIN_TEXTS = 4
-MAX_FEATURES = 1 << 12
-STEPS = 200
+MAX_FEATURES = 1 << 11
+STEPS = 500
 
 
 @dataclass
