@@ -11,15 +11,14 @@ from crease.llm.scratch import Scratch
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``links(a, b)`` -> ``(node, component)``, the component named by its smallest node.
 
-    Alternates two star steps until nothing changes: every node's larger
-    neighbours are linked to its smallest neighbour, then every node and its
-    smaller neighbours are.  Each step groups and joins on the node, so no
+    Alternates two star steps until every node has one link, to the smallest
+    node of its component: first a node's larger neighbours are linked to its
+    smallest neighbour, then the node and its smaller neighbours are.  Each step groups and joins on the node, so no
     component is ever held by one task.  Nodes without a link to another node
     do not appear.
     """
     current = scratch.save(_ordered(links))
-    before = _digest(current)
-    while before[0]:
+    while not _is_done(current):
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m"))
         large = (both.where("b > a").join(smallest, "a")
@@ -29,10 +28,6 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("m").alias("b"))
         current = scratch.save(_ordered(small))
-        after = _digest(current)
-        if after == before:
-            break
-        before = after
     return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
@@ -41,5 +36,10 @@ def _ordered(links: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _is_done(links: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or a smaller and a larger one."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))).alias("end"))
+    counts = ends.select("end.*").groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller > 1 OR (smaller = 1 AND larger = 1)").isEmpty()
