@@ -215,7 +215,8 @@ def team_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     Every staged match counts for each of its (non-null) teams: won when the
     winner names the team, lost when it names the opponent, tied for a tied
     match whose winner names neither side, no_result for 'No Result' and
-    'Abandoned', undecided for live or stale matches.  A side listed with no
+    'Abandoned', undecided for live or stale matches, unattributed for completed
+    ones whose winner is neither side, so the columns add up.  A side listed with no
     opponent still counts as played.  The hot team's rows are combined on
     the map side like any other.
     """
@@ -235,7 +236,8 @@ def team_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
         F.count(F.when(lost & ~won, 1)).alias("lost"),
         F.count(F.when((rt == cf.MATCH_TIED) & ~won & ~lost, 1)).alias("tied"),
         F.count(F.when(rt.isin(cf.NO_RESULT, cf.ABANDONED), 1)).alias("no_result"),
-        F.count(F.when(rt.isin(cf.LIVE, cf.STALE), 1)).alias("undecided"))
+        F.count(F.when(rt.isin(cf.LIVE, cf.STALE), 1)).alias("undecided"),
+        F.count(F.when((rt == cf.COMPLETED) & ~won & ~lost, 1)).alias("unattributed"))
 
 
 def format_run_rates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -329,7 +329,8 @@ SELECT team, CAST(count(*) AS BIGINT) AS played,
   CAST(count(*) FILTER (WHERE lost AND NOT won) AS BIGINT) AS lost,
   CAST(count(*) FILTER (WHERE result_type = 'Match Tied' AND NOT won AND NOT lost) AS BIGINT) AS tied,
   CAST(count(*) FILTER (WHERE result_type IN ('No Result', 'Abandoned')) AS BIGINT) AS no_result,
-  CAST(count(*) FILTER (WHERE result_type IN ('Live', '⚠️ LIVE STATUS OUTDATED')) AS BIGINT) AS undecided
+  CAST(count(*) FILTER (WHERE result_type IN ('Live', '⚠️ LIVE STATUS OUTDATED')) AS BIGINT) AS undecided,
+  CAST(count(*) FILTER (WHERE result_type = 'Completed' AND NOT won AND NOT lost) AS BIGINT) AS unattributed
 FROM r GROUP BY team"""
 
 FORMAT_RUN_RATES_SQL = f"""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -125,19 +128,18 @@ def stored_days(spark: SparkSession, path: str) -> set[dt.date]:
     return {r[0] for r in rows}
 
 
-def create_tables(spark: SparkSession, root: str) -> None:
-    """Create the two empty, typed warehouse tables below ``root``."""
-    from crease.schemas import MATCH_SCHEMA, SCORE_SCHEMA
-    literal_table(spark, [], MATCH_SCHEMA).write.mode("errorifexists").parquet(f"{root}/matches")
-    literal_table(spark, [], SCORE_SCHEMA).write.mode("errorifexists").parquet(f"{root}/scores")
+@contextmanager
+def create_table(spark: SparkSession, schema: T.StructType, limits: dict[str, int], path: str) -> Iterator[str]:
+    """Create an empty Parquet table at ``path`` whose texts have declared lengths.
 
-
-def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
-    """Publish a model as a temp view, or as a fully rebuilt Parquet table at ``path``."""
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-        return df
-    if kind != "table" or path is None:
-        raise ValueError("kind must be 'view', or 'table' with a path")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    Yields its name for ``insertInto``, which then refuses longer texts.  The
+    name is gone afterwards; the files stay.
+    """
+    name = f"table_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` " + (f"VARCHAR({limits[f.name]})" if f.name in limits else f.dataType.simpleString())
+                        for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
