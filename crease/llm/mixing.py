@@ -19,7 +19,7 @@ from crease.llm.scratch import Scratch, broadcast_if_small
 TRIES = 64
 PASSES = 3
 #: Mean number of documents in one permuted block.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 1_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 

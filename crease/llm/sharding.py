@@ -17,7 +17,7 @@ from crease.llm.shingles import mix
 
 ROUNDS = 4
 #: Mean number of rows that one task numbers at a time.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 1_000
 
 
 def permute(numbers: np.ndarray, total: int, seed: int = 0) -> np.ndarray:
