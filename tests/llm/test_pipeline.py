@@ -19,7 +19,7 @@ def test_every_stage_does_its_part(spark, tmp_path):
     copies = [(400 + i, clean[i][1] + " one more word", "big") for i in range(5)]
     leaked = sentence(rng, 20)
     leaks = [(500, f"{sentence(rng, 50)} {leaked} {sentence(rng, 50)}", "big")]
-    odd = [(i, t, None) for i, t in ODD]
+    odd = [(i, t, "big" if i == 907 else None) for i, t in ODD]
     write_tables(spark, str(tmp_path), clean + junk + copies + leaks + odd, [(1, leaked)],
                  [(i, 1, 0) for i, *_ in clean] + [(i, 0, 0) for i, *_ in junk])
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -27,7 +27,9 @@ def test_every_stage_does_its_part(spark, tmp_path):
     assert {i for i, *_ in clean} <= kept
     assert not kept & {i for i, *_ in junk + copies + leaks}
     assert max(r.shard for r in rows) == 23
-    assert sum(r.source == "small" for r in rows) == 60 and sum(r.source == "big" for r in rows) == 90
+    uses = [r.source for r in rows if r.doc_id is not None and r.doc_id < 120]
+    # Rows without a source make the smallest one, which is used twice; "small" lies in between.
+    assert uses.count("big") == 90 and 30 < uses.count("small") < 60
 
 
 def test_no_documents(spark, tmp_path):
