@@ -12,29 +12,35 @@ END_MARK = "end of poll body"
 
 
 def _string_field(v: Column, path: str) -> Column:
-    """A top-level field's value when it is a JSON string, else NULL."""
+    """The value at a path when it is a JSON string, else NULL."""
     field = F.variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(v, path, "string"))
 
 
-def verdict_columns(body: Column) -> tuple[Column, Column]:
-    """(accepted, reason) for a poll body.
+def parse_body(body: Column) -> Column:
+    """The body as first element of a JSON array that ends with a mark.
+
+    The parser stops after one value; inside an array, anything behind the
+    object shows.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{END_MARK}"]')))
+
+
+def verdict_columns(body: Column, whole: Column) -> tuple[Column, Column]:
+    """(accepted, reason) for a poll body and its :func:`parse_body`.
 
     Rejected: NULL body, text that is not one JSON object, top-level status
     exactly "failure", or a top-level "error" key (even a null one).  The
     reason is a non-empty string "reason", else a non-empty string "error",
     else the default.  Accepted polls have a NULL reason.
     """
-    # The parser stops after one value; in an array, anything behind the object shows.
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{END_MARK}"]')))
-    v = F.variant_get(whole, "$[0]", "variant")
     is_object = (F.coalesce(F.try_variant_get(whole, "$[1]", "string") == END_MARK, F.lit(False))
-                 & F.schema_of_variant(v).startswith("OBJECT"))
-    failed = F.coalesce(F.try_variant_get(v, "$.status", "string") == "failure", F.lit(False))
-    has_error = F.variant_get(v, "$.error", "variant").isNotNull()
+                 & body.rlike(r"^\s*\{"))
+    failed = F.coalesce(F.try_variant_get(whole, "$[0].status", "string") == "failure", F.lit(False))
+    has_error = F.variant_get(whole, "$[0].error", "variant").isNotNull()
     accepted = F.coalesce(is_object & ~failed & ~has_error, F.lit(False))
-    reason = F.coalesce(F.nullif(_string_field(v, "$.reason"), F.lit("")),
-                        F.nullif(_string_field(v, "$.error"), F.lit("")),
+    reason = F.coalesce(F.nullif(_string_field(whole, "$[0].reason"), F.lit("")),
+                        F.nullif(_string_field(whole, "$[0].error"), F.lit("")),
                         F.lit(DEFAULT_REASON))
     return accepted, F.when(~accepted, reason)
 
@@ -43,10 +49,12 @@ def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """Polls with batch_date (Asia/Kolkata day of polled_at), accepted and reason."""
     # JSON lets an object repeat a name; the last value counts, as in Spark's other JSON functions.
     polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    accepted, reason = verdict_columns(F.col("body"))
+    accepted, reason = verdict_columns(F.col("body"), F.col("_parsed"))
     cols = ["poll_id", "polled_at"] + (["body"] if keep_body else [])
-    return polls.select(*cols, local_date("polled_at").alias("batch_date"),
-                        accepted.alias("accepted"), reason.alias("reason"))
+    # Parsed in a step of its own, so every field is read from one parse.
+    parsed = polls.withColumn("_parsed", parse_body(F.col("body")))
+    return parsed.select(*cols, local_date("polled_at").alias("batch_date"),
+                         accepted.alias("accepted"), reason.alias("reason"))
 
 
 def split_payloads(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
