@@ -31,7 +31,7 @@ FEATURES = 6
 CLASSES = len(SHARES) + 1
 STEPS = 150
 #: Documents whose lines are labelled together.
-GROUP_DOCS = 1_000
+GROUP_DOCS = 250
 
 _KIND = np.full(256, 3, np.uint8)  # symbols
 _KIND[list(b" \t\n\x0b\x0c\r")] = 0
