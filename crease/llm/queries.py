@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, mixing, neighbours, quality, sharding, toxicity
+from crease.llm import decontamination, fill_in_middle, mixing, neighbours, quality, sharding, token_counts, toxicity
 from crease.llm import repeated_lines as lines
 from crease.llm import repeated_passages as passages
 from crease.llm import similar_documents as similar
@@ -86,3 +88,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector among all vectors."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of all documents, and which are too long for a context of 512.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents arranged for infilling, as digests of the new text and of the original read back from it."""
+    done = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
