@@ -2,8 +2,8 @@
 the feed's health.
 
 The landing folder holds, per Asia/Kolkata day, the raw JSON of that day's
-last accepted poll with the poll it came from (``landed/``) and the rejected
-polls with their reason (``quarantine/``).
+last accepted poll as a text file (``raw/batch_date=...``), the polls they came
+from (``index/``) and the rejected polls with their reason (``quarantine/``).
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.operators import flatten
+from crease.operators.flatten import require_data
 from crease.operators.ordered import consecutive_pairs, prior_max, rank_in_group
 from crease.operators.polls import classify_polls, landed_winners
 from crease.operators.versions import VersionedTable
-from crease.schemas import (LANDED_COLUMNS, LANDED_POLL_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLUMNS,
+from crease.schemas import (LANDED_COLUMNS, LANDED_INDEX_COLUMNS, LANDED_POLL_SCHEMA, MATCH_BATCH_SCHEMA, MATCH_COLUMNS,
                             QUARANTINE_SCHEMA, SCORE_BATCH_SCHEMA)
 from crease.session import cut_lineage, work_dir
-from crease.sources.tables import is_missing, literal_table, scan_table, write_batch
+from crease.sources.feed import read_feed
+from crease.sources.tables import by_day, is_missing, literal_table, scan_table, write_batch
 
 GAP_MINUTES = 60
 
@@ -30,9 +33,10 @@ def land(polls: DataFrame, landing: str) -> None:
 
     Runs over parts of a feed, in any order and repeated or not, land the same
     as one run over all of it: a landed body gives way only to a later poll of
-    its day, and rejected polls are added to the quarantine once.  Bodies are
-    parsed once, and only those of the winners (one per day) are moved.  Body
-    and poll are published together as one version of the landing table.
+    its day, and rejected polls are added to the quarantine once.  Polls are
+    parsed once, and only the bodies that land (one per day) are moved.  Text
+    files of days that get no later body stay untouched.  The index is written
+    last, so a run that stopped before is made good by repeating it.
     """
     spark = polls.sparkSession
     verdicts = classify_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
@@ -42,23 +46,37 @@ def land(polls: DataFrame, landing: str) -> None:
         known = read_quarantine(spark, landing).select("poll_id")
         (rejected.join(known, "poll_id", "left_anti").hint("rebalance", "batch_date")
          .write.mode("append").partitionBy("batch_date").parquet(f"{landing}/quarantine"))
-        landed = polls.select("poll_id", "body").join(F.broadcast(landed_winners(verdicts)), "poll_id")
-        table = VersionedTable(spark, f"{landing}/landed")
-        rows = landed.select(*LANDED_COLUMNS)
-        if table.latest() is not None:
-            rows = table.read().select(*LANDED_COLUMNS).unionByName(rows)
-            best = F.max_by(F.struct("poll_id", "polled_at", "body"), F.struct("polled_at", "poll_id"))
-            rows = rows.groupBy("batch_date").agg(best.alias("w")).select("batch_date", "w.*")
-        table.commit(rows)
+        index = VersionedTable(spark, f"{landing}/index")
+        before = _landed_index(spark, index).select("*", F.lit(False).alias("new"))
+        after = landed_winners(verdicts).select(*LANDED_INDEX_COLUMNS, F.lit(True).alias("new")).unionByName(before)
+        # Of one poll landed twice, the earlier landing counts.
+        best = F.max_by(F.struct("poll_id", "polled_at", "new"), F.struct("polled_at", "poll_id", ~F.col("new")))
+        winners = cut_lineage(after.groupBy("batch_date").agg(best.alias("w")).select("batch_date", "w.*"))
+        changed = winners.where("new").select("poll_id", "batch_date")
+        bodies = polls.select("poll_id", "body").join(F.broadcast(changed), "poll_id").select("batch_date", "body")
+        (by_day(bodies).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").text(f"{landing}/raw"))
+        index.commit(winners.select(*LANDED_INDEX_COLUMNS))
     finally:
         verdicts.unpersist()
 
 
+def _landed_index(spark: SparkSession, index: VersionedTable) -> DataFrame:
+    """Which poll each landed body came from, one row per day."""
+    rows = index.read() if index.latest() is not None else literal_table(spark, [], LANDED_POLL_SCHEMA)
+    return rows.select(*LANDED_INDEX_COLUMNS)
+
+
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed polls: (batch_date, poll_id, polled_at, body)."""
-    table = VersionedTable(spark, f"{landing}/landed")
-    rows = table.read() if table.latest() is not None else literal_table(spark, [], LANDED_POLL_SCHEMA)
-    return rows.select(*LANDED_COLUMNS)
+    """Landed polls with their body as sent: (batch_date, poll_id, polled_at, body)."""
+    index = VersionedTable(spark, f"{landing}/index")
+    if index.latest() is None:
+        return literal_table(spark, [], LANDED_POLL_SCHEMA)
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("batch_date", T.DateType())])
+    files = spark.read.schema(schema).text(f"{landing}/raw", wholetext=True)
+    # The text writer ends every file with a newline.
+    bodies = files.select("batch_date", F.expr("left(value, length(value) - 1)").alias("body"))
+    return bodies.join(F.broadcast(_landed_index(spark, index)), "batch_date").select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, landing: str) -> DataFrame:
@@ -80,12 +98,12 @@ def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None
     rows result; a day without one keeps its earlier output.  The landed
     documents (one per day) are parsed once for both outputs.
     """
-    landed = read_landed(spark, landing)
+    landed = require_data(read_feed(spark, f"{landing}/raw"))
     if days is not None:
         landed = landed.where(F.col("batch_date").isin(days))
-    payloads = flatten.parse_payloads(landed, ["batch_date"]).persist(StorageLevel.MEMORY_AND_DISK)
+    payloads = landed.select("batch_date", "data").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replaced = [r[0] for r in payloads.where("data IS NOT NULL").select("batch_date").distinct().collect()]
+        replaced = [r[0] for r in payloads.select("batch_date").distinct().collect()]
         write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches", replaced)
         write_batch(flatten.clean_scores(payloads, ["batch_date"], ["batch_date", "match_id"]),
                     f"{clean_root}/scores", replaced)

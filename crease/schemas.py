@@ -107,7 +107,7 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
 ])
 
-# The landing table: each day's last accepted body and the poll it came from.
+# Landed polls: each day's last accepted body and the poll it came from.
 LANDED_POLL_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
     T.StructField("poll_id", T.LongType()),
@@ -115,3 +115,4 @@ LANDED_POLL_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 LANDED_COLUMNS = [f.name for f in LANDED_POLL_SCHEMA.fields]
+LANDED_INDEX_COLUMNS = ["batch_date", "poll_id", "polled_at"]

@@ -112,3 +112,15 @@ def test_numbers_follow_json_syntax(spark):
 def test_run_rate_of_extreme_overs(spark):
     rows = spark.createDataFrame([(100, 18.3), (100, 1e13), (1, 1e-9), (5, 0.0), (5, None)], "r int, o double")
     assert [r[0] for r in rows.select(run_rate("r", "o")).collect()] == [5.46, 0.0, 1e9, None, None]
+
+
+def test_landed_files_hold_the_raw_json(spark, tmp_path):
+    # Made-up body with a line break and text of several bytes.
+    pretty = json.dumps({"data": [{"id": "é1"}]}, indent=2, ensure_ascii=False) + "\n"
+    land(spark.createDataFrame([(1, at(3), pretty), *POLLS[3:]], POLL_SCHEMA), str(tmp_path))
+    files = {f.parent.name: f for f in tmp_path.glob("raw/*/*.txt")}
+    assert files["batch_date=2026-07-01"].read_bytes() == pretty.encode() + b"\n"
+    other = files["batch_date=2026-07-02"]
+    land(spark.createDataFrame(POLLS[1:2], POLL_SCHEMA), str(tmp_path))
+    assert other.exists() and other.read_text() == POLLS[3][2] + "\n"
+    assert {r.poll_id: r.body for r in read_landed(spark, str(tmp_path)).collect()} == {2: POLLS[1][2], 4: POLLS[3][2]}
