@@ -78,7 +78,7 @@ def _double(path: str) -> str:
 
 def innings_rows_sql(elements: str, partition: str) -> str:
     return f"""
-SELECT batch_date, poll_id, match_id,
+SELECT batch_date, poll_id, elem, match_id,
        CAST(row_number() OVER (PARTITION BY {partition}
                                ORDER BY team_name ASC NULLS FIRST, elem, pos) AS INTEGER) AS innings_order,
        team_name, runs, wickets, overs

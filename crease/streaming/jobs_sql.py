@@ -42,3 +42,23 @@ SELECT date_trunc('hour', polled_at) AS window_start,
        CAST(count(*) AS BIGINT) AS polls, CAST(count(*) FILTER (WHERE accepted) AS BIGINT) AS accepted,
        CAST(count(*) FILTER (WHERE NOT accepted) AS BIGINT) AS rejected
 FROM ({VERDICTS_SQL}) v GROUP BY 1, 2"""
+
+LIVE_MATCH_EVENTS_SQL = f"""
+WITH listings AS (
+  SELECT p.poll_id, p.polled_at, m->>'$.id' AS match_id, m->>'$.status' AS status,
+         CASE WHEN m->>'$.matchStarted' = 'true' THEN 1 ELSE 0 END AS started,
+         CASE WHEN m->>'$.matchEnded' = 'true' THEN 1 ELSE 0 END AS ended,
+         CASE WHEN json_type(m, '$.score') = 'ARRAY' THEN json_array_length(m, '$.score') ELSE 0 END AS innings,
+         coalesce(w.wickets, 0) AS wickets
+  FROM ({_ACCEPTED_ELEMENTS}
+        QUALIFY row_number() OVER (PARTITION BY p.poll_id, e.value->>'$.id' ORDER BY CAST(e.key AS INTEGER)) = 1) a
+  JOIN feed_polls p ON p.poll_id = a.poll_id
+  LEFT JOIN (SELECT poll_id, elem, sum(wickets) AS wickets
+             FROM ({innings_rows_sql(_ACCEPTED_ELEMENTS, "poll_id, match_id")}) i
+             GROUP BY poll_id, elem) w ON w.poll_id = a.poll_id AND w.elem = a.elem),
+numbers AS (UNPIVOT listings ON started, ended, innings, wickets INTO NAME event VALUE reached)
+SELECT match_id, poll_id, event, polled_at,
+       CASE WHEN event IN ('innings', 'wickets') THEN CAST(reached AS BIGINT) END AS value, status
+FROM (SELECT *, max(reached) OVER (PARTITION BY match_id, event ORDER BY poll_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM numbers) n
+WHERE reached > coalesce(best, 0)"""
