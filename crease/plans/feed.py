@@ -8,6 +8,8 @@ from (``index/``) and the rejected polls with their reason (``quarantine/``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +92,14 @@ def read_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     return rows.select("poll_id", "polled_at", "reason")
 
 
-def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None = None) -> None:
+def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None = None) -> list[dt.date]:
     """Flatten the landed days (or only ``days``) into the clean layer
     (Snappy Parquet by day).
 
     Every day whose landed body has a ``data`` array is replaced, also when no
     rows result; a day without one keeps its earlier output.  The landed
-    documents (one per day) are parsed once for both outputs.
+    documents (one per day) are parsed once for both outputs.  Returns the
+    days that were replaced.
     """
     landed = require_data(read_feed(spark, f"{landing}/raw"))
     if days is not None:
@@ -107,6 +110,7 @@ def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None
         write_batch(flatten.clean_matches(payloads, ["batch_date"]), f"{clean_root}/matches", replaced)
         write_batch(flatten.clean_scores(payloads, ["batch_date"], ["batch_date", "match_id"]),
                     f"{clean_root}/scores", replaced)
+        return replaced
     finally:
         payloads.unpersist()
 

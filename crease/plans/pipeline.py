@@ -84,6 +84,16 @@ def _day_folder(spark: SparkSession, folder: str) -> DataFrame | None:
         raise
 
 
+def polls_of_days(polls: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Polls of the Asia/Kolkata days from ``first`` to ``last``, as bounds that reach the scan."""
+    at = lambda day: F.lit(dt.datetime.combine(day, dt.time()) + LOCAL_MIDNIGHT).cast("timestamp_ntz")
+    if first is not None:
+        polls = polls.where(F.col("polled_at") >= at(first))
+    if last is not None:
+        polls = polls.where(F.col("polled_at") < at(last + dt.timedelta(days=1)))
+    return polls
+
+
 def run_batch(spark: SparkSession, root: str, day=DEFAULT_DAY, as_of=DEFAULT_AS_OF,
               enforce: bool = False, work: str | None = None) -> DataFrame:
     """One scheduled run for ``day``: validate and land the day's polls, clean the
@@ -96,9 +106,7 @@ def run_batch(spark: SparkSession, root: str, day=DEFAULT_DAY, as_of=DEFAULT_AS_
     day = as_date(day)
     run = work or work_dir(spark, "run_batch")
     polls = scan_table(spark, root, "feed_polls")
-    start, end = (F.lit(dt.datetime.combine(day, dt.time()) + LOCAL_MIDNIGHT + dt.timedelta(days=n))
-                  .cast("timestamp_ntz") for n in (0, 1))
-    land(polls.where((F.col("polled_at") >= start) & (F.col("polled_at") < end)), f"{run}/landing")
+    land(polls_of_days(polls, day, day), f"{run}/landing")
     clean(spark, f"{run}/landing", f"{run}/clean", days=[day])
     matches = open_store(spark, f"{run}/warehouse/matches", table_path(root, "base_matches"))
     scores = open_store(spark, f"{run}/warehouse/scores", table_path(root, "base_scores"))
