@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from crease.llm.samples import labelled_sample
 
-ORDERS = (4, 5)
+ORDERS = (4, 5, 6)
 BITS = 20
-#: N-grams in fewer sampled texts than this are ignored; the most telling ones are kept.
+#: N-grams in fewer sampled texts than this are ignored.
 MIN_TEXTS = 4
-MAX_FEATURES = 1 << 11
 STEPS = 500
 
 
@@ -56,9 +55,13 @@ def _cells(text: str | None) -> Iterator[np.ndarray]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
-                 text_col: str = "text", sample: int = 4_000, seed: int = 0) -> ToxicityModel:
+                 text_col: str = "text", sample: int = 4_000, seed: int = 0, significance: float = 6.0) -> ToxicityModel:
     """Fit on at most ``sample`` labelled documents, drawn by a hash of their id.
 
+    An n-gram takes part if its number of toxic texts is at least
+    ``significance`` standard deviations from what chance would give it.
+    Others would only add noise, most of all to long texts.
+
     Only texts and labels are looked at.  Without examples of both classes
     every text gets the share of toxic examples as its score.
     """
@@ -72,16 +75,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
         counts[int(label), np.unique(np.concatenate(list(_cells(text))))] += 1
     share = (counts + 0.5) / (np.array([[len(toxic) - toxic.sum()], [toxic.sum()]]) + 1)
     ratio = np.log(share[1] / share[0])
-    telling = np.abs(ratio) * np.sqrt(counts.sum(axis=0)) * (counts.sum(axis=0) >= MIN_TEXTS)
-    chosen = np.argsort(-telling)[:MAX_FEATURES]
-    chosen = chosen[telling[chosen] > 0]
+    seen, part = counts.sum(axis=0), toxic.mean()
+    deviation = np.abs(counts[1] - seen * part) / np.sqrt(np.maximum(seen, 1) * part * (1 - part))
+    chosen = np.flatnonzero((deviation >= significance) & (seen >= MIN_TEXTS))
     place = np.full(1 << BITS, -1, np.int64)
     place[chosen] = np.arange(len(chosen))
     rows, columns = [], []
     for row, text in enumerate(texts):
         own = place[np.unique(np.concatenate(list(_cells(text))))]
         columns.append(own[own >= 0])
-        rows.append(np.full(len(columns[-1]), row))
+        rows.append(np.full(len(columns[-1]), row, np.int64))
     fitted, bias = _logistic(np.concatenate(rows), np.concatenate(columns), ratio[chosen], toxic)
     weights[chosen] = fitted
     return ToxicityModel(weights, bias)
