@@ -88,3 +88,15 @@ def rank_in_group(df: DataFrame, group_col: str, order_col: str,
     return (x.join(per, [group_col, "_bucket"], "inner")
             .withColumn("_before", F.col("_prior") + F.col("_rn") - 1)
             .drop("_bucket", "_rn", "_prior"))
+
+
+def running_sums(df: DataFrame, order_col: str, cols: list[str], buckets: int | None = None) -> DataFrame:
+    """Replace each of ``cols`` by its sum over this and all rows with a smaller
+    ``order_col``, which must be unique."""
+    x = with_range_bucket(df, order_col, buckets)
+    totals = x.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in cols])
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_bucket", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in cols])
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return x.join(carried, "_bucket").select(*[
+        (F.sum(c).over(within) + F.col(f"_before_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns])

@@ -48,7 +48,7 @@ def _start(elements: str = "m") -> str:
 def match_rows_sql(elements: str) -> str:
     d = "(m->>'$.date')"
     return f"""
-SELECT batch_date, poll_id, m->>'$.id' AS match_id, m->>'$.teams[0]' AS team_1,
+SELECT batch_date, poll_id, elem, m->>'$.id' AS match_id, m->>'$.teams[0]' AS team_1,
        m->>'$.teams[1]' AS team_2, m->>'$.name' AS match_name, m->>'$.matchType' AS matchtype,
        m->>'$.status' AS status,
        CASE WHEN regexp_matches({d}, {_ISO_D}) THEN TRY_CAST({d} AS DATE) END AS match_date,

@@ -5,7 +5,7 @@ A stream's final table equals a batch computation over every poll.
 
 from crease.plans.feed_sql import VERDICTS_SQL, innings_rows_sql, match_rows_sql
 from crease.plans.loads_sql import MATCH_COLS, SCORE_COLS, merge_sql
-from crease.plans.warehouse_sql import dashboard_sql, facts_sql, staged_sql
+from crease.plans.warehouse_sql import LOCAL_DATE, dashboard_sql, facts_sql, result_type_sql, staged_sql
 
 _ACCEPTED_ELEMENTS = f"""
 SELECT p.batch_date, p.poll_id, CAST(e.key AS INTEGER) AS elem, e.value AS m
@@ -62,3 +62,21 @@ SELECT match_id, poll_id, event, polled_at,
 FROM (SELECT *, max(reached) OVER (PARTITION BY match_id, event ORDER BY poll_id
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM numbers) n
 WHERE reached > coalesce(best, 0)"""
+
+DASHBOARD_BY_POLL_SQL = f"""
+WITH polls AS (SELECT poll_id, polled_at, max(batch_date) OVER (ORDER BY poll_id) AS as_of FROM ({VERDICTS_SQL}) v WHERE accepted),
+rows AS ({match_rows_sql(_ACCEPTED_ELEMENTS)}),
+current AS (
+  SELECT p.poll_id AS at, p.as_of, r.* EXCLUDE (match_date), {LOCAL_DATE} AS match_date
+  FROM polls p JOIN rows r ON r.poll_id <= p.poll_id
+  QUALIFY row_number() OVER (PARTITION BY p.poll_id, match_id
+                             ORDER BY fetch_date IS NULL DESC, fetch_date DESC, r.poll_id DESC, elem) = 1),
+facts AS (SELECT *, {result_type_sql("as_of")} AS result_type FROM current)
+SELECT p.poll_id, p.polled_at, p.as_of, count(match_id) AS total_matches,
+  count(*) FILTER (WHERE result_type = 'Live') AS live_matches,
+  count(*) FILTER (WHERE result_type IN ('Completed', 'Match Tied')) AS completed_matches,
+  count(*) FILTER (WHERE result_type = 'Abandoned') AS abandoned_matches,
+  count(*) FILTER (WHERE result_type = 'No Result') AS no_result_matches,
+  count(DISTINCT city) AS cities_ingested, count(DISTINCT venue_name) AS venues_registered,
+  count(DISTINCT matchtype) AS match_formats
+FROM polls p LEFT JOIN facts f ON f.at = p.poll_id GROUP BY ALL"""

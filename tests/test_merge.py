@@ -136,3 +136,12 @@ def test_conform_aligns_and_flags_long_values(spark):
     assert out.columns == MATCH_COLUMNS + ["ok"]
     got = {r.match_id: (len(r.team_1), r.team_2, r.ok) for r in out.collect()}
     assert got == {"M1": (101, None, False), "M2": (1, None, True)}
+
+
+def test_newer_rows_stay_as_they_are(spark):
+    from crease.operators.merge import _upsert_broadcast, _upsert_shuffled
+    target = spark.createDataFrame([("a", 5, "kept"), ("b", 5, "old"), ("c", None, "old")], "k string, v int, text string")
+    source = spark.createDataFrame([("a", 4, "late"), ("b", 5, "new"), ("c", 1, "new"), ("d", 1, "new")], target.schema)
+    for merge in (_upsert_broadcast, _upsert_shuffled):
+        got = sorted(map(tuple, merge(target, source, ["k"], "v").collect()))
+        assert got == [("a", 5, "kept"), ("b", 5, "new"), ("c", 1, "new"), ("d", 1, "new")]
