@@ -32,7 +32,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``tokens`` counts the words of a text, at least 1, so empty and null texts
     take part.  Rows without a source form a source of their own.  ``budget``
-    is the wanted number of tokens; by default it is the smallest that uses
+    is the wanted number of tokens, 0 giving no rows; by default it is the smallest that uses
     every document once.  The exponent is the largest whose mix has
     ``min_entropy`` (a share of the greatest possible entropy), and never so
     small that a source is passed over more than ``max_repeats`` times.
@@ -48,6 +48,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = docs.drop("tokens", "epoch", "place")
     rows = docs.withColumn("tokens", F.greatest(F.coalesce(
         F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)), F.lit(1)).cast("long"))
+    if budget == 0:
+        return rows.limit(0).select(*docs.columns, "tokens", F.lit(0).alias("epoch"), F.lit(0.0).alias("place"))
     sources = source_weights(rows, source_col, scratch, max_repeats, min_entropy, budget)
 
     used = (rows.join(broadcast_if_small(sources), F.col(source_col).eqNullSafe(F.col("_source")))

@@ -59,11 +59,24 @@ class QualityModel:
 
     def good_share(self, texts: list[str | None]) -> np.ndarray:
         """Length-weighted mean probability of a good line in each text."""
-        features, sizes, lines = _described(texts)
-        good = _marginals(features @ self.weights + self.bias, lines, self.steps)[0]
+        own = [line_features(t) for t in texts]
+        lines, sizes = np.array([len(s) for _, s in own]), np.concatenate([s for _, s in own]).astype(float)
+        evidence = np.concatenate([self._evidence(classes) for classes, _ in own])
+        good = _marginals(evidence, lines, self.steps)[0]
         starts = np.cumsum(lines) - lines
         return np.add.reduceat(good * sizes, starts) / np.add.reduceat(sizes, starts)
 
+    def _evidence(self, classes: np.ndarray) -> np.ndarray:
+        """Summed weights of each line's classes and of those of the lines before and after it."""
+        here, before, after = self.weights.reshape(3, FEATURES * CLASSES)
+        total = np.full(len(classes), self.bias)
+        for feature, column in enumerate(classes.T):
+            cell = column + feature * CLASSES
+            total += here[cell]
+            total[1:] += before[cell[:-1]]
+            total[:-1] += after[cell[1:]]
+        return total
+
 
 def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature class of every line (lines x FEATURES) and the lines' sizes in bytes."""

@@ -13,7 +13,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col:
 
     The labelled ids with the smallest hashes are taken, so the sample is even
     over the table and at most ``size`` ids are sent to the tasks.  Null ids
-    and labels are left out.
+    and labels are left out.  Of an id with several labels any one may count,
+    so give each id one label where runs must agree.
     """
     chosen = (labels.select(F.col(id_col).cast("long").alias("_id"), F.col(label_col).cast("int").alias("_label"))
               .where("_id IS NOT NULL AND _label IS NOT NULL").dropDuplicates(["_id"])

@@ -58,3 +58,9 @@ def test_empty_table_and_native_plan(spark):
     assert mixed.collect() == []
     plan = mixed._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_no_budget_gives_no_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", "s")], "doc_id long, text string, source string")
+    none = mix_sources(docs, budget=0)
+    assert none.collect() == [] and none.columns == mix_sources(docs).columns
