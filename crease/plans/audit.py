@@ -28,7 +28,8 @@ def load_clean_layer(spark: SparkSession, root: str, work: str | None = None) ->
     """Load the clean layer into typed, length-limited buffers and report what did not fit.
 
     Rows with a text longer than its column go to a quarantine table as a
-    whole; nothing is cut.  One row per table, day, match and column that was
+    whole; nothing is cut.  Loading again into the same ``work`` folder replaces
+    both.  One row per table, day, match and column that was
     too long, with the number of rows and the greatest length.
     """
     run = work or work_dir(spark, "load_clean_layer")
@@ -38,8 +39,8 @@ def load_clean_layer(spark: SparkSession, root: str, work: str | None = None) ->
         rows = conform(batches, T.StructType([*schema.fields, T.StructField("batch_date", T.DateType())]))
         fits = within_limits(limits)
         with create_table(spark, schema, limits, f"{run}/{name}") as buffer:
-            rows.where(fits).select(*schema.names).write.insertInto(buffer)
-        rows.where(~fits).write.parquet(f"{run}/{name}_quarantine")
+            rows.where(fits).select(*schema.names).write.insertInto(buffer, overwrite=True)
+        rows.where(~fits).write.mode("overwrite").parquet(f"{run}/{name}_quarantine")
         long = F.filter(F.array(*(F.struct(F.lit(c).alias("column_name"), F.length(c).alias("size"),
                                            F.lit(n).alias("limit")) for c, n in limits.items())),
                         lambda x: x["size"] > x["limit"])

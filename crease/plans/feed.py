@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from crease.schemas import (LANDED_COLUMNS, LANDED_INDEX_COLUMNS, LANDED_POLL_SC
                             QUARANTINE_SCHEMA, SCORE_BATCH_SCHEMA)
 from crease.session import cut_lineage, work_dir
 from crease.sources.feed import read_feed
-from crease.sources.tables import by_day, is_missing, literal_table, scan_table, write_batch
+from crease.sources.tables import by_day, literal_table, read_if_there, scan_table, write_batch
 
 GAP_MINUTES = 60
 
@@ -83,13 +82,7 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     """Rejected polls with their reason."""
-    try:
-        rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{landing}/quarantine")
-    except AnalysisException as err:
-        if not is_missing(err):
-            raise
-        rows = literal_table(spark, [], QUARANTINE_SCHEMA)
-    return rows.select("poll_id", "polled_at", "reason")
+    return read_if_there(spark, f"{landing}/quarantine", QUARANTINE_SCHEMA).select("poll_id", "polled_at", "reason")
 
 
 def clean(spark: SparkSession, landing: str, clean_root: str, days: list | None = None) -> list[dt.date]:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from crease.plans.pipeline import polls_of_days, refresh
 from crease.plans.warehouse import DEFAULT_AS_OF
 from crease.schemas import MATCH_BATCH_SCHEMA, MATCH_KEY, SCORE_BATCH_SCHEMA, SCORE_KEY
 from crease.session import cut_lineage, work_dir
-from crease.sources.tables import as_date, is_missing, literal_table, scan_table, table_path
+from crease.sources.tables import as_date, literal_table, read_if_there, scan_table, table_path
 
 COUNTS = ["matches_updated", "matches_inserted", "innings_updated", "innings_inserted", "total_matches", "stored_innings"]
 LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("outcome", T.StringType())]
@@ -72,12 +71,7 @@ def run_log(outcomes: DataFrame, matches: DataFrame, match_rows: DataFrame, scor
 
 def read_log(spark: SparkSession, work: str) -> DataFrame:
     """The log of all runs in a work folder."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log")
-    except AnalysisException as err:
-        if not is_missing(err):
-            raise
-        return literal_table(spark, [], LOG_SCHEMA)
+    return read_if_there(spark, f"{work}/log", LOG_SCHEMA)
 
 
 def _as_of_day(store: VersionedTable, day: dt.date | None) -> DataFrame:

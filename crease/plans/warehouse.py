@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from crease import functions as cf
 from crease.operators.geo import geo_enrich
+from crease.operators.quality import enforce as enforce_report
 from crease.operators.quality import quality_report
 from crease.plans import models
+from crease.session import work_dir
 from crease.sources.tables import scan_table
 
 DEFAULT_AS_OF = "2026-09-20"
@@ -59,10 +61,22 @@ def dashboard_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return models.dashboard_summary(_facts(spark, root, as_of))
 
 
-def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The five staging assertions with their failure counts."""
+def staging_quality_report(spark: SparkSession, root: str, enforce: bool = False,
+                           work: str | None = None) -> DataFrame:
+    """The five staging assertions with their failure counts.
+
+    With ``enforce`` the report is written to ``work`` and then a broken rule
+    raises :class:`QualityGateError`.
+    """
     staged = models.staged_matches(scan_table(spark, root, "base_matches"))
-    return quality_report(staged, STAGING_UNIQUE, STAGING_NOT_NULL)
+    report = quality_report(staged, STAGING_UNIQUE, STAGING_NOT_NULL)
+    if not enforce:
+        return report
+    path = f"{work or work_dir(spark, 'staging_quality_report')}/report"
+    report.write.mode("overwrite").parquet(path)
+    report = spark.read.parquet(path)
+    enforce_report(report)
+    return report
 
 
 def stale_matches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

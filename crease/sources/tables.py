@@ -87,6 +87,16 @@ def is_missing(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with a declared schema; no rows when it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        return literal_table(spark, [], schema)
+
+
 def by_day(df: DataFrame, day_col: str = "batch_date") -> DataFrame:
     """Gather rows by day across as many tasks as the session shuffles into."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

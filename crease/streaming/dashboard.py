@@ -9,7 +9,6 @@ running sums.  Cities, venues and formats count while some match has them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +19,9 @@ from crease.operators import flatten
 from crease.operators.merge import upsert_checked
 from crease.operators.ordered import prior_max, running_sums
 from crease.operators.versions import VersionedTable
-from crease.plans.history import COUNT_MEASURES, DISTINCT_MEASURES, MEASURES
+from crease.plans.history import DISTINCT_MEASURES, MEASURES
 from crease.session import cut_lineage
-from crease.sources.tables import is_missing, literal_table
+from crease.sources.tables import literal_table, read_if_there
 from crease.streaming.polls import accepted_polls, run_stream
 
 #: Stands for everything before a group of polls; poll ids are greater.
@@ -123,12 +122,7 @@ def after_each_poll(batch: DataFrame, current: DataFrame, last: dict) -> tuple[D
 
 def read_series(spark: SparkSession, table: str) -> DataFrame:
     """The counts written so far; none when there is no table yet."""
-    try:
-        return spark.read.schema(SERIES_SCHEMA).parquet(table)
-    except AnalysisException as err:
-        if not is_missing(err):
-            raise
-        return literal_table(spark, [], SERIES_SCHEMA)
+    return read_if_there(spark, table, SERIES_SCHEMA)
 
 
 def stream_dashboard_series(polls: DataFrame, current: VersionedTable, table: str, checkpoint: str,

@@ -9,7 +9,6 @@ is only ever appended to.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.scoring import json_int
 from crease.operators import flatten
-from crease.sources.tables import is_missing, literal_table
+from crease.sources.tables import read_if_there
 from crease.streaming.polls import accepted_polls, run_stream
 
 EVENT_SCHEMA = T.StructType([
@@ -70,12 +69,7 @@ def match_events(polls: DataFrame, before: DataFrame) -> DataFrame:
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """The events written so far; none when there is no table yet."""
-    try:
-        return spark.read.schema(EVENT_SCHEMA).parquet(table)
-    except AnalysisException as err:
-        if not is_missing(err):
-            raise
-        return literal_table(spark, [], EVENT_SCHEMA)
+    return read_if_there(spark, table, EVENT_SCHEMA)
 
 
 def stream_events(polls: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
