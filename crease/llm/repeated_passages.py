@@ -1,12 +1,17 @@
 """Removal of passages that already occur in an earlier document.
 
 A count-min sketch picks the windows worth an exact look.  The documents are
-dealt to chunks.  Every chunk counts its windows in a sketch of its own; the
-sketches are merged segment by segment, and each chunk gets back which of its
-cells were hit by several documents.  Sketches only overestimate, so every
-repeated window is among them.  A second pass groups just these windows
+dealt to chunks.  Every chunk counts its windows in a sketch of its own, in
+several rows of cells that hash differently; the sketches are merged by adding
+up their cells, segment by segment, and each chunk gets back which of its cells
+were hit more than once.  Sketches only overestimate, so every repeated window
+has such a cell in each row.  A second pass groups just the windows that do
 exactly and tells each chunk the first document that holds each of them.
 
+A segment of a row has a fixed number of cells, so its size has a bound that
+does not depend on how many windows it counts.  Cells without a hit take no
+space.
+
 What two chunks exchange is one packed row per segment, and a passage found
 everywhere is sent once per chunk, so no task receives a hot window more often
 than there are chunks.  A segment and a chunk keep their size as data grows.
@@ -14,7 +19,7 @@ than there are chunks.  A segment and a chunk keep their size as data grows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,12 @@ from crease.llm.shingles import ngrams, word_hashes
 CHUNK_DOCS = 2_000
 SEGMENT_DOCS = 4_000
 
+#: Rows of the sketch, and cells in a segment of one row.
+ROWS = 2
+WIDTH = 1 << 24
+
+_MIX = 0x9E3779B97F4A7C15
+_FULL_STEP = np.iinfo(np.uint16).max
 _LAST = np.iinfo(np.int64).max
 
 
@@ -50,28 +61,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
 
     def sketch(table: pa.Table) -> pa.Table:
-        cells = [np.unique(_cell(w, segments)) for _, w in _windows(table, window)]
-        cells = np.sort(np.concatenate(cells))
+        own = np.concatenate([np.unique(w) for _, w in _windows(table, window)])
+        cells = np.concatenate([np.sort(_cell(own, row, segments, WIDTH)) for row in range(ROWS)])
         again = np.concatenate(([False], cells[1:] == cells[:-1]))
         # Two hits say as much as more of them.
         more = again & np.concatenate(([False], again[:-1]))
-        return _packed(_chunk(table), cells[~more], cells[~more].astype(np.uint32))
+        return _packed(_chunk(table), cells[~more] >> np.uint64(32), _steps, cells=cells[~more].astype(np.uint32))
 
     def merge(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(c.as_py(), np.uint32) for c in table["cells"]]
+        own = [_from_steps(c.as_py()) for c in table["cells"]]
         cell, hits = np.unique(np.concatenate(own), return_counts=True)
         repeated = cell[hits > 1]
-        found = [np.unique(c[_among(c, repeated)]).tobytes() for c in own]
+        found = [_steps(np.unique(c[_among(c, repeated)])) for c in own]
         return pa.table({"chunk": table["chunk"], "segment": table["segment"],
                          "cells": pa.array(found, pa.binary())})
 
     def list_windows(table: pa.Table, repeated: pa.Table) -> pa.Table:
         cells = np.sort(np.concatenate([np.zeros(0, np.uint64)] + [
-            np.frombuffer(c.as_py(), np.uint32) + (np.uint64(s.as_py()) << np.uint64(32))
+            _from_steps(c.as_py()) + (np.uint64(s.as_py()) << np.uint64(32))
             for s, c in zip(repeated["segment"], repeated["cells"])]))
         hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for doc_id, own in _windows(table, window):
-            own = own[_among(_cell(own, segments), cells)]
+            for row in range(ROWS):
+                own = own[_among(_cell(own, row, segments, WIDTH), cells)]
             hashes.append(own)
             owners.append(np.full(len(own), doc_id))
         hashes, owners = np.concatenate(hashes), np.concatenate(owners)
@@ -79,8 +91,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         hashes, owners = hashes[order], owners[order]
         first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else order
         last = np.concatenate((first[1:], [len(hashes)])) - 1 if len(hashes) else order
-        return _packed(_chunk(table), _segment(hashes[first], segments) << np.uint64(32), hashes[first],
-                       first=owners[first], last=owners[last])
+        return _packed(_chunk(table), _segment(hashes[first], segments), np.ndarray.tobytes,
+                       cells=hashes[first], first=owners[first], last=owners[last])
 
     def group(table: pa.Table) -> pa.Table:
         hashes, first, last = ([np.frombuffer(c.as_py(), kind) for c in table[name]] for name, kind in
@@ -133,9 +145,24 @@ def _segment(windows: np.ndarray, segments: int) -> np.ndarray:
     return (windows >> np.uint64(32)) % np.uint64(segments)
 
 
-def _cell(windows: np.ndarray, segments: int) -> np.ndarray:
-    """Segment of the sketch in the upper half, column in the lower half."""
-    return (_segment(windows, segments) << np.uint64(32)) | (windows & np.uint64(0xFFFFFFFF))
+def _cell(windows: np.ndarray, row: int, segments: int, width: int) -> np.ndarray:
+    """Row and segment of the sketch in the upper half, column in the lower half."""
+    mixed = windows * np.uint64(pow(_MIX, row, 1 << 64))
+    segment = _segment(mixed, segments) + np.uint64(row * segments)
+    return (segment << np.uint64(32)) | ((mixed >> np.uint64(8)) % np.uint64(width))
+
+
+def _steps(columns: np.ndarray) -> bytes:
+    """Ascending columns as 16-bit steps from one to the next; a full step leads to no column of its own."""
+    full, rest = np.divmod(np.diff(columns, prepend=columns.dtype.type(0)), _FULL_STEP)
+    steps = np.full(len(columns) + int(full.sum()), _FULL_STEP, np.uint16)
+    steps[np.cumsum(full + 1, dtype=np.int64) - 1] = rest
+    return steps.tobytes()
+
+
+def _from_steps(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint16)
+    return np.cumsum(steps, dtype=np.uint32)[steps != _FULL_STEP]
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -148,14 +175,15 @@ def _chunk(table: pa.Table) -> int:
     return table["chunk"][0].as_py()
 
 
-def _packed(chunk: int, cells: np.ndarray, values: np.ndarray, **more: np.ndarray) -> pa.Table:
-    """One row per segment that occurs in ``cells``, which are in order."""
-    segments, starts = np.unique(cells >> np.uint64(32), return_index=True)
-    ends = [*starts[1:], len(cells)]
-    columns = {name: pa.array([v[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
-               for name, v in {"cells": values, **more}.items()}
-    return pa.table({"chunk": pa.array([chunk] * len(segments), pa.int32()),
-                     "segment": pa.array(segments.astype(np.int32)), **columns})
+def _packed(chunk: int, segments: np.ndarray, pack: Callable[[np.ndarray], bytes],
+            **columns: np.ndarray) -> pa.Table:
+    """One row per segment, whose values stand side by side in every column."""
+    found, starts = np.unique(segments, return_index=True)
+    ends = [*starts[1:], len(segments)]
+    packed = {name: pa.array([pack(v[a:b]) for a, b in zip(starts, ends)], pa.binary())
+              for name, v in columns.items()}
+    return pa.table({"chunk": pa.array([chunk] * len(found), pa.int32()),
+                     "segment": pa.array(found.astype(np.int32)), **packed})
 
 
 def _without(text: str | None, starts: np.ndarray, window: int) -> tuple[int, int, bytes]:

@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from crease.llm import repeated_passages
 from crease.llm.repeated_lines import drop_repeated_lines
 from crease.llm.repeated_passages import drop_repeated_passages
@@ -24,7 +27,10 @@ def test_lines_equal_plain_python(spark):
     assert sum(w[2] for w in want) > 20
 
 
-def test_passages_equal_plain_python(spark, monkeypatch):
+@pytest.mark.parametrize("width", [1 << 24, 1 << 8, 1])
+def test_passages_equal_plain_python(spark, monkeypatch, width):
+    """Whatever the sketch's width: with too few cells it rules out less, but the exact pass decides."""
+    monkeypatch.setattr(repeated_passages, "WIDTH", width)
     monkeypatch.setattr(repeated_passages, "CHUNK_DOCS", 7)
     monkeypatch.setattr(repeated_passages, "SEGMENT_DOCS", 20)
     rng = random.Random(2)
@@ -48,6 +54,25 @@ def test_passages_equal_plain_python(spark, monkeypatch):
     assert sum(w[2] for w in want) > 100
 
 
+def test_a_sketch_has_a_fixed_number_of_cells():
+    rng = np.random.default_rng(3)
+    windows = rng.integers(0, 1 << 63, 200_000, dtype=np.uint64)
+    rows = [repeated_passages._cell(windows, row, 1, 1 << 16) for row in range(repeated_passages.ROWS)]
+    for row, cells in enumerate(rows):
+        assert set(np.unique(cells >> np.uint64(32))) == {row}
+        columns = np.sort(cells.astype(np.uint32))
+        assert columns.max() < 1 << 16
+        assert (repeated_passages._from_steps(repeated_passages._steps(columns)) == columns).all()
+    first, second = (np.isin(c, c[:1000])[1000:] for c in rows)
+    assert (first & second).mean() < min(first.mean(), second.mean()) / 10
+
+
+@pytest.mark.parametrize("columns", [[], [0], [0, 0, 65534, 65535, 131070, 131071, 4_000_000, 4_000_000]])
+def test_columns_survive_packing(columns):
+    packed = repeated_passages._steps(np.array(columns, np.uint32))
+    assert repeated_passages._from_steps(packed).tolist() == columns
+
+
 def test_empty_tables(spark):
     assert drop_repeated_lines(frame(spark, [])).collect() == []
     assert drop_repeated_passages(frame(spark, [])).collect() == []
