@@ -38,6 +38,16 @@ def explode_matches(payloads: DataFrame, keys: list[str]) -> DataFrame:
     return drop_null_ids(elems, "m.id")
 
 
+def first_listings(payloads: DataFrame, keys: list[str]) -> DataFrame:
+    """As :func:`explode_matches`, with only the first listing of every match in an array.
+
+    Repeats are dropped inside the array, before anything is shuffled.
+    """
+    ids = F.transform("data", lambda m: m["id"])
+    first = F.filter("data", lambda m, i: F.array_position(ids, m["id"]) == i + 1)
+    return explode_matches(payloads.withColumn("data", first), keys)
+
+
 def project_matches(elements: DataFrame, keys: list[str]) -> DataFrame:
     """Typed match columns from exploded elements; text is kept as sent."""
     m = F.col("m")

@@ -31,17 +31,12 @@ EVENT_SCHEMA = T.StructType([
 
 
 def match_listings(polls: DataFrame) -> DataFrame:
-    """The first listing of every match in every accepted poll, with its numbers.
-
-    Repeats are dropped inside each poll's array, before anything is shuffled.
-    """
+    """The first listing of every match in every accepted poll, with its numbers."""
     keys = ["poll_id", "polled_at"]
     payloads = flatten.parse_payloads(accepted_polls(polls), keys)
-    ids = F.transform("data", lambda m: m["id"])
-    first = F.filter("data", lambda m, i: F.array_position(ids, m["id"]) == i + 1)
     m, score = F.col("m"), F.coalesce("m.score", F.array())
     wickets = F.aggregate(score, F.lit(0).cast("long"), lambda total, s: total + F.coalesce(json_int(s["w"]), F.lit(0)))
-    return flatten.explode_matches(payloads.withColumn("data", first), keys).select(
+    return flatten.first_listings(payloads, keys).select(
         *keys, m["id"].alias("match_id"), m["status"].alias("status"),
         F.coalesce(m["matchStarted"], F.lit(False)).cast("long").alias("started"),
         F.coalesce(m["matchEnded"], F.lit(False)).cast("long").alias("ended"),

@@ -7,13 +7,13 @@ from crease.plans.feed_sql import VERDICTS_SQL, innings_rows_sql, match_rows_sql
 from crease.plans.loads_sql import MATCH_COLS, SCORE_COLS, merge_sql
 from crease.plans.warehouse_sql import LOCAL_DATE, dashboard_sql, facts_sql, result_type_sql, staged_sql
 
-_ACCEPTED_ELEMENTS = f"""
+ACCEPTED_ELEMENTS_SQL = f"""
 SELECT p.batch_date, p.poll_id, CAST(e.key AS INTEGER) AS elem, e.value AS m
 FROM ({VERDICTS_SQL}) p, json_each(p.body, '$.data') e
 WHERE p.accepted AND json_type(p.body, '$.data') = 'ARRAY' AND e.value->>'$.id' IS NOT NULL"""
 
 STREAM_CLEAN_MATCHES_SQL = f"""
-SELECT poll_id, batch_date, {', '.join(MATCH_COLS)} FROM ({match_rows_sql(_ACCEPTED_ELEMENTS)}) r"""
+SELECT poll_id, batch_date, {', '.join(MATCH_COLS)} FROM ({match_rows_sql(ACCEPTED_ELEMENTS_SQL)}) r"""
 
 
 def _per_poll_merge(target: str, rows: str, cols: list[str], keys: list[str]) -> str:
@@ -28,10 +28,10 @@ SELECT {', '.join(cols)} FROM (
 
 
 STREAM_UPSERT_MATCHES_SQL = _per_poll_merge(
-    "base_matches", match_rows_sql(_ACCEPTED_ELEMENTS), MATCH_COLS, ["match_id", "fetch_date"])
+    "base_matches", match_rows_sql(ACCEPTED_ELEMENTS_SQL), MATCH_COLS, ["match_id", "fetch_date"])
 
 STREAM_UPSERT_SCORES_SQL = _per_poll_merge(
-    "base_scores", innings_rows_sql(_ACCEPTED_ELEMENTS, "poll_id, match_id"), SCORE_COLS,
+    "base_scores", innings_rows_sql(ACCEPTED_ELEMENTS_SQL, "poll_id, match_id"), SCORE_COLS,
     ["match_id", "innings_order"])
 
 STREAM_DASHBOARD_SQL = dashboard_sql(facts_sql(staged_sql(f"({STREAM_UPSERT_MATCHES_SQL})")))
@@ -50,11 +50,11 @@ WITH listings AS (
          CASE WHEN m->>'$.matchEnded' = 'true' THEN 1 ELSE 0 END AS ended,
          CASE WHEN json_type(m, '$.score') = 'ARRAY' THEN json_array_length(m, '$.score') ELSE 0 END AS innings,
          coalesce(w.wickets, 0) AS wickets
-  FROM ({_ACCEPTED_ELEMENTS}
+  FROM ({ACCEPTED_ELEMENTS_SQL}
         QUALIFY row_number() OVER (PARTITION BY p.poll_id, e.value->>'$.id' ORDER BY CAST(e.key AS INTEGER)) = 1) a
   JOIN feed_polls p ON p.poll_id = a.poll_id
   LEFT JOIN (SELECT poll_id, elem, sum(wickets) AS wickets
-             FROM ({innings_rows_sql(_ACCEPTED_ELEMENTS, "poll_id, match_id")}) i
+             FROM ({innings_rows_sql(ACCEPTED_ELEMENTS_SQL, "poll_id, match_id")}) i
              GROUP BY poll_id, elem) w ON w.poll_id = a.poll_id AND w.elem = a.elem),
 numbers AS (UNPIVOT listings ON started, ended, innings, wickets INTO NAME event VALUE reached)
 SELECT match_id, poll_id, event, polled_at,
@@ -65,7 +65,7 @@ WHERE reached > coalesce(best, 0)"""
 
 DASHBOARD_BY_POLL_SQL = f"""
 WITH polls AS (SELECT poll_id, polled_at, max(batch_date) OVER (ORDER BY poll_id) AS as_of FROM ({VERDICTS_SQL}) v WHERE accepted),
-rows AS ({match_rows_sql(_ACCEPTED_ELEMENTS)}),
+rows AS ({match_rows_sql(ACCEPTED_ELEMENTS_SQL)}),
 current AS (
   SELECT p.poll_id AS at, p.as_of, r.* EXCLUDE (match_date), {LOCAL_DATE} AS match_date
   FROM polls p JOIN rows r ON r.poll_id <= p.poll_id
