@@ -41,11 +41,13 @@ def explode_matches(payloads: DataFrame, keys: list[str]) -> DataFrame:
 def first_listings(payloads: DataFrame, keys: list[str]) -> DataFrame:
     """As :func:`explode_matches`, with only the first listing of every match in an array.
 
-    Repeats are dropped inside the array, before anything is shuffled.
+    Repeats are dropped inside the array, before anything is shuffled: sorted
+    by id, they stand side by side.
     """
-    ids = F.transform("data", lambda m: m["id"])
-    first = F.filter("data", lambda m, i: F.array_position(ids, m["id"]) == i + 1)
-    return explode_matches(payloads.withColumn("data", first), keys)
+    ordered = F.sort_array(F.transform("data", lambda m, i: F.struct(m["id"].alias("id"), i.alias("at"), m.alias("m"))))
+    before = F.concat(F.array(F.lit(None).cast("string")), ordered["id"])
+    first = F.zip_with(ordered, before, lambda x, last: F.when(~x["id"].eqNullSafe(last), x["m"]))
+    return explode_matches(payloads.withColumn("data", F.filter(first, lambda m: m.isNotNull())), keys)
 
 
 def project_matches(elements: DataFrame, keys: list[str]) -> DataFrame:
