@@ -23,6 +23,7 @@ its family, every other pair meets in the shingle join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +36,8 @@ from crease.llm.components import connected_components
 from crease.llm.scratch import Scratch, broadcast_if_small
 from crease.llm.shingles import mix, shingle_set
 
-#: A shingle gets a known frequency when it makes up at least this share of all
-#: shingles, so at most 1 / FREQUENT_SHARE entries are sent to the tasks.
-FREQUENT_SHARE = 2.0 ** -22
+#: Most shingles whose frequency is sent to the tasks: the most frequent ones.
+FREQUENT_SHINGLES = 1 << 20
 #: Nodes that share one prefix shingle before they are compared as a family.
 FAMILY_NODES = 100
 #: Mean number of nodes in one block of a family.
@@ -67,7 +67,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     buckets = scratch.save(_shared_prefixes(signatures))
     hot, cold = buckets.where(F.col("nodes") >= FAMILY_NODES), buckets.where(F.col("nodes") < FAMILY_NODES)
     pairs = scratch.save(_candidates(cold, percent))
-    blocks = scratch.save(_family_blocks(hot, scratch))
+    blocks = scratch.save(_family_blocks(hot, percent, scratch))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(blocks.select("node"))
     sets = scratch.save(_sets(texts, signatures, needed, size, scratch))
     links = scratch.save(_verified(_one_partner(pairs), sets, percent)
@@ -105,23 +105,27 @@ def _frequent_shingles(texts: DataFrame, size: int, scratch: Scratch) -> tuple[n
 
     Tasks count what repeats among their own documents, Spark adds the counts
     up.  The counts only order the shingles, so missing a few single uses
-    cannot change the result.
+    cannot change the result.  How often a shingle must be used to be listed
+    depends on how many others are, not on the size of the corpus: phrases
+    that the list misses could stand in prefixes and tie unlike documents into
+    one family.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
         for batch in batches:
             found = [shingle_set(t.as_py(), size) for t in batch.column(0)]
-            found = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            total += len(found)
-            shingle, n = np.unique(found, return_counts=True)
+            shingle, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
             yield _batch(shingle=shingle[n > 1].view(np.int64), n=n[n > 1])
-        yield pa.record_batch([pa.array([None], pa.int64()), pa.array([total], pa.int64())], ["shingle", "n"])
 
     counts = scratch.save(texts.select("text").mapInArrow(count, "shingle long, n long")
                           .groupBy("shingle").agg(F.sum("n").alias("n")))
-    total = counts.where("shingle IS NULL").agg(F.sum("n")).first()[0] or 0
-    least = max(3, total * FREQUENT_SHARE)
-    top = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).toArrow()
+    level = F.floor(F.log2("n"))
+    least, listed = 1, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        listed += row["count"]
+        if listed > FREQUENT_SHINGLES:
+            least = row["level"] + 1
+            break
+    top = counts.where(level >= least).toArrow()
     shingle = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingle)
     return shingle[order], top["n"].to_numpy()[order]
@@ -190,19 +194,31 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
             .where("shared >= wanted").select("a", "b"))
 
 
-def _family_blocks(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Nodes of each family, dealt to one comparison for every two of its blocks."""
+def _family_blocks(rows: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Nodes of each family, dealt to one comparison for every two of its blocks that may hold links.
+
+    A block holds nodes of about one size.  Linked sets differ in size by a
+    factor of ``100 / percent`` at most, so a block only meets those of its own
+    class of sizes and of the next ones.
+    """
+    # Slightly wider than that factor, so that rounding cannot part linked sets by two classes.
+    step = math.log(100 / percent) + 1e-6
+    sizes = rows.select("node", F.floor(F.log("size") / step).alias("kind")).distinct()
     rows = rows.select("shingle", "node")
     hubs = rows.groupBy("shingle").agg(F.min("node").alias("b"))
     families = connected_components(rows.join(hubs, "shingle").select(F.col("node").alias("a"), "b"), scratch)
-    families = families.union(families.select(F.col("component"), "component")).distinct()
-    sizes = families.groupBy("component").agg(
+    families = scratch.save(families.union(families.select(F.col("component"), "component")).distinct()
+                            .join(sizes, "node"))
+    counts = families.groupBy("component", "kind").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (families.join(sizes, "component").withColumn("block", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("node", "component", F.least("block", "other").alias("i"),
-                    F.greatest("block", "other").alias("j")))
+    others = counts.select("component", F.col("kind").alias("near"),
+                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    own = F.struct("kind", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    other = F.struct(F.col("near").alias("kind"), F.col("other").alias("block"))
+    return (families.join(counts, ["component", "kind"])
+            .withColumn("near", F.explode(F.sequence(F.col("kind") - 1, F.col("kind") + 1)))
+            .join(others, ["component", "near"])
+            .select("node", "component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
 
 
 def _sets(texts: DataFrame, signatures: DataFrame, needed: DataFrame, size: int,

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from crease.llm import scratch
 from crease.llm import similar_documents as module
 from crease.llm.similar_documents import keep_one_per_group, similar_documents
 from tests.llm.texts import ODD, frame, lower, sentence, words
@@ -66,5 +67,22 @@ def test_one_row_of_each_group_stays_whole(spark):
     assert kept.where("doc_id = 3").count() == 1
 
 
+def test_most_frequent_shingles_are_listed_as_far_as_there_is_room(spark, monkeypatch):
+    monkeypatch.setattr(module, "FREQUENT_SHINGLES", 3)
+    texts = ["a b c d e f g"] * 20 + ["h i j k l m"] * 5
+    listed, counts = module._frequent_shingles(frame(spark, list(enumerate(texts))).coalesce(1), 5,
+                                               scratch.Scratch(spark, "test"))
+    assert sorted(listed) == sorted(module.shingle_set(texts[0], 5)) and set(counts) == {20}
+
+
+def test_family_members_of_unlike_size_are_not_compared(spark):
+    rows = spark.createDataFrame([(1, i, 10 ** (i % 3 + 1)) for i in range(30)], "shingle long, node long, size long")
+    blocks = module._family_blocks(rows, 80, scratch.Scratch(spark, "test")).collect()
+    sizes = {}
+    for r in blocks:
+        sizes.setdefault((r.component, r.i, r.j), set()).add(r.node % 3)
+    assert len(blocks) == 30 and sorted(map(sorted, sizes.values())) == [[0], [1], [2]]
+
+
 def test_empty_table(spark):
     assert similar_documents(frame(spark, [])).collect() == []
