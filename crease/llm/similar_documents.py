@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.scratch import Scratch, broadcast_if_small
+from crease.llm.scratch import Scratch, with_ids, without_ids
 from crease.llm.shingles import mix, shingle_set
 
 #: Most shingles whose frequency is sent to the tasks: the most frequent ones.
@@ -94,10 +94,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> Da
                          .groupBy(F.col("doc_id").alias("_id"))
                          .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("_copy"),
                               F.count(F.lit(1)).alias("_rows")).where("_copy OR _rows > 1"))
-    same = F.col(id_col).cast("long") == F.col("_id")
-    repeated = broadcast_if_small(scratch.save(found.where("NOT _copy").select("_id")))
-    return docs.join(broadcast_if_small(found), same, "left_anti").unionByName(
-        docs.join(repeated, same, "left_semi").dropDuplicates([id_col]))
+    repeated = scratch.save(found.where("NOT _copy").select("_id"))
+    return without_ids(docs, id_col, found).unionByName(
+        with_ids(docs, id_col, repeated).dropDuplicates([id_col]))
 
 
 def _frequent_shingles(texts: DataFrame, size: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
@@ -233,8 +232,8 @@ def _sets(texts: DataFrame, signatures: DataFrame, needed: DataFrame, size: int,
             yield pa.record_batch([pa.array([xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sets], pa.int64()),
                                    pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    wanted = broadcast_if_small(scratch.save(first.select("doc_id").distinct()))
-    return (texts.join(wanted, "doc_id", "left_semi").select("text")
+    wanted = scratch.save(first.select(F.col("doc_id").alias("_id")).distinct())
+    return (with_ids(texts, "doc_id", wanted).select("text")
             .mapInArrow(build, "node long, shingles binary").dropDuplicates(["node"]))
 
 

@@ -84,5 +84,20 @@ def test_family_members_of_unlike_size_are_not_compared(spark):
     assert len(blocks) == 30 and sorted(map(sorted, sizes.values())) == [[0], [1], [2]]
 
 
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_tables_of_ids_too_large_to_broadcast(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", broadcast)
+    rows = [(i, t) for i, t in near_copies() + ODD if i is not None]
+    want = groups(rows)
+    docs = frame(spark, [*rows, (None, "p q r")])
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect() if r.doc_id is not None} == want
+    kept = [r.doc_id for r in keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([*{*want.values()}, None], key=str)
+    wide = docs.select("doc_id", "text")
+    ids = spark.createDataFrame([(i,) for i in range(0, 50, 3)], "_id long")
+    moved = scratch.without_ids(wide, "doc_id", ids)._jdf.queryExecution().optimizedPlan().toString()
+    assert ("is_set" in moved) == (broadcast == 0)
+
+
 def test_empty_table(spark):
     assert similar_documents(frame(spark, [])).collect() == []
